@@ -47,7 +47,7 @@ def parse_compact_time(c: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative if it ends first)."""
-    return F.timestampdiff("SECOND", start, end)
+    return F.timestamp_diff("SECOND", start, end)
 
 
 def hhmmss(seconds: Column, null_text: str | None = "xx") -> Column:
@@ -66,4 +66,4 @@ def hhmmss(seconds: Column, null_text: str | None = "xx") -> Column:
 
 def seoul_date(instant: Column) -> Column:
     """Calendar date of an instant in Asia/Seoul, whatever the session zone."""
-    return F.to_date(F.convert_timezone(F.lit("Asia/Seoul"), instant))
+    return F.to_date(F.convert_timezone(None, F.lit("Asia/Seoul"), instant))
