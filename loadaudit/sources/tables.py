@@ -36,3 +36,19 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``name`` under ``folder`` as a streaming source of its files.
+
+    The path is a one-character glob (``name.parque[t]``), which matches the
+    table whether it is stored as one file or as a folder of files; the file
+    source needs a glob or a folder, not a bare file.  New files that land
+    under a folder-form table arrive as new micro-batches.
+    """
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
