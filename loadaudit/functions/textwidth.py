@@ -45,6 +45,8 @@ def byte_slice(c: Column, pos: Column | int | None, length: Column | int | None)
 
     # Other rows: one pass over the characters finds the first and last
     # character index whose bytes fall inside [start, end].
+    # start and end ride in the fold state, so they are computed once per
+    # row rather than once per character.
     chars = F.split(c, "")
     folded = F.aggregate(
         chars,
@@ -53,8 +55,10 @@ def byte_slice(c: Column, pos: Column | int | None, length: Column | int | None)
             F.lit(0).alias("idx"),
             F.lit(0).alias("first"),
             F.lit(0).alias("last"),
+            start.cast("int").alias("start"),
+            end.cast("int").alias("end"),
         ),
-        lambda st, ch: _step(st, ch, start, end),
+        _step,
     )
     first = folded["first"]
     last = folded["last"]
@@ -71,14 +75,16 @@ def byte_slice(c: Column, pos: Column | int | None, length: Column | int | None)
     )
 
 
-def _step(st: Column, ch: Column, start: Column, end: Column) -> Column:
+def _step(st: Column, ch: Column) -> Column:
     w = F.when(F.octet_length(ch) == 1, F.lit(1)).otherwise(F.lit(2))
     b = st["bytes"] + 1
     idx = st["idx"] + 1
-    inside = (b >= start) & (b + w - 1 <= end)
+    inside = (b >= st["start"]) & (b + w - 1 <= st["end"])
     return F.struct(
         (st["bytes"] + w).alias("bytes"),
         idx.alias("idx"),
         F.when(inside & (st["first"] == 0), idx).otherwise(st["first"]).alias("first"),
         F.when(inside, idx).otherwise(st["last"]).alias("last"),
+        st["start"].alias("start"),
+        st["end"].alias("end"),
     )

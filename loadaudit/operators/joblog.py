@@ -11,7 +11,7 @@ The work is set-based: one projection validates and enriches every call, and
 per-run state (first call, last call, count sums) comes from partially
 aggregated group-bys keyed by run, so a run with very many calls never lands
 in one task whole.  Per-run facts are joined back with ``join_dimension``,
-which sends hot runs through a broadcast join.
+a salted join that spreads a hot run over many tasks.
 """
 
 from __future__ import annotations
@@ -296,8 +296,8 @@ def _closing(step_no_num: Column) -> Column:
     return F.coalesce(step_no_num >= CLOSING_STEP, F.lit(False))
 
 
-def summary_from_rollup(rolled: DataFrame) -> DataFrame:
-    """Run summary rows of new runs from ``run_rollup``."""
+def _new_run_columns() -> dict[str, Column]:
+    """Summary columns of a run not stored before, over ``run_rollup`` output."""
     success = F.col("last.result_code") == "00"
     error_msg = (
         F.when(success, F.lit(" "))
@@ -308,27 +308,33 @@ def summary_from_rollup(rolled: DataFrame) -> DataFrame:
     finished = F.when(
         _closing(F.col("last.step_no_num")) & (F.col("calls") > 1), F.lit("Y")
     ).otherwise(F.lit("N"))
-    return rolled.select(
-        "program_id",
-        "run_start",
-        F.col("first.area").alias("area"),
-        F.col("first.subject").alias("subject"),
-        F.col("first.load_type").alias("load_type"),
-        F.col("first.base_date").alias("base_date"),
-        F.col("last.step_end").alias("run_end"),
-        F.col("first.schema_name").alias("schema_name"),
-        F.col("first.table_name").alias("table_name"),
-        F.col("last.step_no").alias("step_no"),
-        F.col("last.run_elapsed").alias("run_elapsed"),
-        F.col("first.round").alias("round"),
-        *COUNT_COLUMNS,
-        F.col("last.result_code").alias("result_code"),
-        finished.alias("finished"),
-        F.col("last.error_no").alias("error_no"),
-        error_msg.alias("error_msg"),
-        "last_seq",
-        F.to_date("run_start").alias("run_date"),
-    )
+    return {
+        "program_id": F.col("program_id"),
+        "run_start": F.col("run_start"),
+        "area": F.col("first.area"),
+        "subject": F.col("first.subject"),
+        "load_type": F.col("first.load_type"),
+        "base_date": F.col("first.base_date"),
+        "run_end": F.col("last.step_end"),
+        "schema_name": F.col("first.schema_name"),
+        "table_name": F.col("first.table_name"),
+        "step_no": F.col("last.step_no"),
+        "run_elapsed": F.col("last.run_elapsed"),
+        "round": F.col("first.round"),
+        **{c: F.col(c) for c in COUNT_COLUMNS},
+        "result_code": F.col("last.result_code"),
+        "finished": finished,
+        "error_no": F.col("last.error_no"),
+        "error_msg": error_msg,
+        "last_seq": F.col("last_seq"),
+        "run_date": F.to_date("run_start"),
+    }
+
+
+def summary_from_rollup(rolled: DataFrame) -> DataFrame:
+    """Run summary rows of new runs from ``run_rollup``."""
+    cols = _new_run_columns()
+    return rolled.select(*[cols[c].alias(c) for c in SUMMARY_COLUMNS])
 
 
 def batch_summary(events: DataFrame) -> DataFrame:
@@ -351,6 +357,36 @@ def unapplied_calls(
     )
 
 
+def _stored_side(stored: DataFrame) -> DataFrame:
+    return stored.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS])
+
+
+def _outer_by_run(stored: DataFrame, per_run: DataFrame) -> DataFrame:
+    s = _stored_side(stored)
+    return s.join(
+        per_run,
+        (F.col("s_program_id") == F.col("program_id")) & (F.col("s_run_start") == F.col("run_start")),
+        "full_outer",
+    )
+
+
+def _pick(joined_cols: dict[str, Column], updated: dict[str, Column],
+          new: dict[str, Column]) -> list[Column]:
+    """One projection over a stored/new full outer join: stored rows without
+    calls pass through, stored rows with calls update, other rows are new."""
+    is_stored = F.col("s_program_id").isNotNull()
+    has_calls = F.col("program_id").isNotNull()
+    out = []
+    for c in SUMMARY_COLUMNS:
+        out.append(
+            F.when(is_stored & has_calls, updated[c])
+            .when(is_stored, joined_cols[c])
+            .otherwise(new[c])
+            .alias(c)
+        )
+    return out
+
+
 def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Apply enriched calls to a stored summary (insert new runs, update others).
 
@@ -359,47 +395,28 @@ def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_H
     counts and takes its last-call fields from the highest remaining seq; it
     is finished when that step closes the run.  Runs not stored are summarised
     exactly as a new batch.  Stored runs without calls pass through unchanged.
+    One full outer join by run and one projection; no branches.
     """
     fresh = unapplied_calls(calls, stored, hot_rows)
     rolled = run_rollup(fresh.drop("stored_last_seq"))
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS])
-    joined = s.join(
-        rolled,
-        (F.col("s_program_id") == F.col("program_id")) & (F.col("s_run_start") == F.col("run_start")),
-        "full_outer",
-    )
-    new_row = summary_from_rollup(joined.filter(F.col("s_program_id").isNull()).select(rolled.columns))
-    kept = joined.filter(F.col("s_program_id").isNotNull() & F.col("program_id").isNull()).select(
-        *[F.col(f"s_{c}").alias(c) for c in SUMMARY_COLUMNS]
-    )
-    upd = joined.filter(F.col("s_program_id").isNotNull() & F.col("program_id").isNotNull())
+    joined = _outer_by_run(stored, rolled)
+    kept = {c: F.col(f"s_{c}") for c in SUMMARY_COLUMNS}
     success = F.col("last.result_code") == "00"
-    updated = upd.select(
-        F.col("s_program_id").alias("program_id"),
-        F.col("s_run_start").alias("run_start"),
-        F.col("s_area").alias("area"),
-        F.col("s_subject").alias("subject"),
-        F.col("s_load_type").alias("load_type"),
-        F.col("s_base_date").alias("base_date"),
-        F.col("last.step_end").alias("run_end"),
-        F.col("s_schema_name").alias("schema_name"),
-        F.col("s_table_name").alias("table_name"),
-        F.col("last.step_no").alias("step_no"),
-        F.col("last.run_elapsed").alias("run_elapsed"),
-        F.col("s_round").alias("round"),
-        *[(F.col(f"s_{c}") + F.col(c)).alias(c) for c in COUNT_COLUMNS],
-        F.col("last.result_code").alias("result_code"),
-        F.when(_closing(F.col("last.step_no_num")), F.lit("Y")).otherwise(F.lit("N")).alias(
-            "finished"
+    updated = dict(kept)
+    updated.update({
+        "run_end": F.col("last.step_end"),
+        "step_no": F.col("last.step_no"),
+        "run_elapsed": F.col("last.run_elapsed"),
+        **{c: F.col(f"s_{c}") + F.col(c) for c in COUNT_COLUMNS},
+        "result_code": F.col("last.result_code"),
+        "finished": F.when(_closing(F.col("last.step_no_num")), F.lit("Y")).otherwise(F.lit("N")),
+        "error_no": F.col("last.error_no"),
+        "error_msg": F.when(success, F.lit(" ")).otherwise(
+            F.coalesce(F.col("last.raw_error_msg"), F.lit(""))
         ),
-        F.col("last.error_no").alias("error_no"),
-        F.when(success, F.lit(" "))
-        .otherwise(F.coalesce(F.col("last.raw_error_msg"), F.lit("")))
-        .alias("error_msg"),
-        F.col("last_seq"),
-        F.col("s_run_date").alias("run_date"),
-    )
-    return kept.unionByName(updated).unionByName(new_row).select(*SUMMARY_COLUMNS)
+        "last_seq": F.col("last_seq"),
+    })
+    return joined.select(*_pick(kept, updated, _new_run_columns()))
 
 
 def incremental_merge(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -445,40 +462,17 @@ def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
         *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
         F.max("seq").alias("last_seq"),
     )
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS])
-    joined = s.join(
-        flushed,
-        (F.col("s_program_id") == F.col("program_id")) & (F.col("s_run_start") == F.col("run_start")),
-        "full_outer",
-    )
-    is_stored = F.col("s_program_id").isNotNull()
-    has_calls = F.col("program_id").isNotNull()
-    kept = joined.filter(is_stored & ~has_calls).select(
-        *[F.col(f"s_{c}").alias(c) for c in SUMMARY_COLUMNS]
-    )
-    keep_from_stored = {"area", "subject", "load_type", "schema_name", "table_name", "base_date",
-                        "round", "step_no", "run_date", "program_id", "run_start"}
-    upd_cols = []
-    for c in SUMMARY_COLUMNS:
-        if c in keep_from_stored:
-            upd_cols.append(F.col(f"s_{c}").alias(c))
-        elif c in COUNT_COLUMNS:
-            upd_cols.append((F.col(f"s_{c}") + F.col(c)).alias(c))
-        elif c == "finished":
-            upd_cols.append(F.lit("Y").alias(c))
-        else:
-            upd_cols.append(F.col(c).alias(c))
-    updated = joined.filter(is_stored & has_calls).select(*upd_cols)
-    new_cols = []
-    for c in SUMMARY_COLUMNS:
-        if c == "finished":
-            new_cols.append(F.lit("Y").alias(c))
-        elif c == "run_date":
-            new_cols.append(F.to_date("run_start").alias(c))
-        else:
-            new_cols.append(F.col(c))
-    inserted = joined.filter(~is_stored).select(*new_cols)
-    return kept.unionByName(updated).unionByName(inserted).select(*SUMMARY_COLUMNS)
+    joined = _outer_by_run(stored, flushed)
+    kept = {c: F.col(f"s_{c}") for c in SUMMARY_COLUMNS}
+    from_flush = {"run_end", "run_elapsed", "result_code", "error_no", "error_msg", "last_seq"}
+    updated = dict(kept)
+    updated.update({c: F.col(c) for c in from_flush})
+    updated.update({c: F.col(f"s_{c}") + F.col(c) for c in COUNT_COLUMNS})
+    updated["finished"] = F.lit("Y")
+    new = {c: F.col(c) for c in SUMMARY_COLUMNS if c not in ("finished", "run_date")}
+    new["finished"] = F.lit("Y")
+    new["run_date"] = F.to_date("run_start")
+    return joined.select(*_pick(kept, updated, new))
 
 
 def flush_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

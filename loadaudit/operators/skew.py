@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a key holding a third
-of the facts makes one task do a third of the work.  ``join_dimension`` finds
-such hot keys with a partially aggregated count, joins their facts to the
-matching dimension rows by broadcast (at most ``total / hot_rows`` keys can be
-hot, so that side has a proven size bound), and joins all other facts with an
-ordinary shuffle join.
+of the facts makes one task do a third of the work.  ``join_dimension`` is a
+salted join: a partially aggregated count finds the hot keys (at most
+``total / hot_rows`` of them, so that set has a proven size bound and is
+broadcast), fact rows of hot keys get a salt from a hash of their content,
+and the dimension rows of hot keys are repeated once per salt.  The join on
+(key, salt) then spreads a hot key over ``salts`` tasks; cold keys keep salt
+0 and join as usual.  The facts are joined once, with no union of branches.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many fact rows is joined by broadcast instead of
-# by shuffle.  At 10 billion facts at most 5,000 keys can reach it.
+# A key with at least this many fact rows is salted.  At 10 billion facts at
+# most 5,000 keys can reach it.
 DEFAULT_HOT_ROWS = 2_000_000
+# Buckets a hot key's fact rows are spread over.
+DEFAULT_SALTS = 64
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
@@ -36,15 +40,23 @@ def join_dimension(
     keys: Sequence[str],
     how: str = "inner",
     hot_rows: int = DEFAULT_HOT_ROWS,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join ``facts`` to ``dim`` (unique on ``keys``), splitting hot keys.
+    """Join ``facts`` to ``dim`` (unique on ``keys``), salting hot keys.
 
     ``how`` is ``inner`` or ``left``.  The result equals
     ``facts.join(dim, keys, how)``.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(facts.select(*keys), keys, hot_rows))
-    hot_facts = facts.join(hot, keys, "left_semi")
-    cold_facts = facts.join(hot, keys, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
-    return cold_facts.join(dim, keys, how).unionByName(hot_facts.join(hot_dim, keys, how))
+    hot = F.broadcast(hot_keys(facts.select(*keys), keys, hot_rows).withColumn("_hot", F.lit(True)))
+    content_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
+    salted_facts = facts.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(content_hash, F.lit(salts))).otherwise(F.lit(0))
+    ).drop("_hot")
+    salted_dim = dim.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_hot")
+    return salted_facts.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
