@@ -15,7 +15,7 @@ SECONDS_PER_DAY = 86400
 
 
 def _digits(c: Column, pos: int, n: int) -> Column:
-    return F.substring(c, pos, n).cast("int")
+    return F.substring(c, pos, n).try_cast("int")
 
 
 def is_compact_time(c: Column) -> Column:

@@ -87,7 +87,7 @@ def _row_count_ok(c: Column) -> Column:
 
 def _base_month_ok(c: Column) -> Column:
     head = F.substring(c, 1, 6)
-    month = F.substring(head, 5, 2).cast("int")
+    month = F.substring(head, 5, 2).try_cast("int")
     return head.rlike("^[0-9]{6}$") & (month >= 1) & (month <= 12)
 
 
