@@ -2,8 +2,9 @@
 
 This is the width model of the legacy double-byte columns, not a real codec:
 Hangul, accented letters and emoji all count two.  Widths and slices are built
-from Spark expressions, so they run inside whole-stage code generation except
-for the slice of non-ASCII rows, which folds over the characters of that row.
+from Spark expressions (lengths, regular expressions, substrings), so they run
+inside whole-stage code generation; only text that already contains the NUL
+character, which the slice uses as a marker, folds over its characters.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NON_ASCII = "[^\\x00-\\x7F]"
+_WIDE_GROUP = "([^\\x00-\\x7F])"
+# Marker placed after each wide character when slicing (the NUL character).
+_MARK = "\u0000"
 
 
 def byte_width(c: Column) -> Column:
@@ -43,10 +47,17 @@ def byte_slice(c: Column, pos: Column | int | None, length: Column | int | None)
     # All-ASCII rows: bytes are characters, so an ordinary substring is exact.
     ascii_cut = F.substring(c, start, F.greatest(end - start + 1, F.lit(0)))
 
-    # Other rows: one pass over the characters finds the first and last
-    # character index whose bytes fall inside [start, end].
-    # start and end ride in the fold state, so they are computed once per
-    # row rather than once per character.
+    # Other rows: give every wide character a marker after it, so positions
+    # in the expanded text are byte positions.  Cut there, drop a marker left
+    # without its character at the start and a character cut off from its
+    # marker at the end, then remove the markers.
+    expanded = F.regexp_replace(c, F.lit(_WIDE_GROUP), F.lit("$1" + _MARK))
+    cut = F.substring(expanded, start, F.greatest(end - start + 1, F.lit(0)))
+    cut = F.regexp_replace(cut, F.lit("^" + _MARK), F.lit(""))
+    cut = F.regexp_replace(cut, F.lit(_NON_ASCII + "$"), F.lit(""))
+    wide_cut = F.regexp_replace(cut, F.lit(_MARK), F.lit(""))
+
+    # Text that already holds the marker character takes the slower fold.
     chars = F.split(c, "")
     folded = F.aggregate(
         chars,
@@ -62,15 +73,14 @@ def byte_slice(c: Column, pos: Column | int | None, length: Column | int | None)
     )
     first = folded["first"]
     last = folded["last"]
-    wide_cut = F.when(first > 0, F.substring(c, first, last - first + 1)).otherwise(
-        F.lit("")
-    )
+    folded_cut = F.when(first > 0, F.substring(c, first, last - first + 1)).otherwise(F.lit(""))
 
     is_ascii = F.length(c) == width
     return (
         F.when(c.isNull() | pos_c.isNull(), F.lit(None).cast("string"))
         .when(empty, F.lit(""))
         .when(is_ascii, ascii_cut)
+        .when(F.instr(c, _MARK) > 0, folded_cut)
         .otherwise(wide_cut)
     )
 

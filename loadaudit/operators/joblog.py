@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import hhmmss, is_compact_time, parse_compact_time, seconds_between
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, join_dimension
+from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
 
 RUN_KEY = ["program_id", "run_start"]
 
@@ -216,12 +216,18 @@ def enriched_calls(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def hot_runs(calls: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Runs with at least ``hot_rows`` calls: salted in every per-run join."""
+    return hot_keys(calls.select(*RUN_KEY), RUN_KEY, hot_rows)
+
+
 def first_seq_per_run(calls: DataFrame) -> DataFrame:
     """Lowest seq of each run (partially aggregated)."""
     return calls.groupBy(*RUN_KEY).agg(F.min("seq").alias("first_seq"))
 
 
-def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS,
+                hot: DataFrame | None = None) -> DataFrame:
     """One detail row per enriched call.
 
     A call whose seq is its run's first (per ``first_seqs``) stores the run
@@ -231,7 +237,7 @@ def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int =
     if first_seqs is None:
         with_first = calls.withColumn("first_seq", F.lit(None).cast("bigint"))
     else:
-        with_first = join_dimension(calls, first_seqs, RUN_KEY, "left", hot_rows)
+        with_first = join_dimension(calls, first_seqs, RUN_KEY, "left", hot_rows, hot=hot)
     elapsed = F.when(F.col("seq") == F.col("first_seq"), F.col("run_elapsed")).otherwise(
         F.col("step_elapsed")
     )
@@ -256,7 +262,7 @@ def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int =
 def step_detail(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Detail rows of all valid calls of a batch of new runs."""
     calls = enriched_calls(events)
-    return detail_rows(calls, first_seq_per_run(calls), hot_rows)
+    return detail_rows(calls, first_seq_per_run(calls), hot_rows, hot_runs(calls, hot_rows))
 
 
 # --------------------------------------------------------------------------
@@ -343,7 +349,8 @@ def batch_summary(events: DataFrame) -> DataFrame:
 
 
 def unapplied_calls(
-    calls: DataFrame, stored: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
+    calls: DataFrame, stored: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Enriched calls not yet reflected in the stored summary.
 
@@ -351,7 +358,7 @@ def unapplied_calls(
     below it, which the stored summary already counts.
     """
     marks = stored.select(*RUN_KEY, F.col("last_seq").alias("stored_last_seq"))
-    tagged = join_dimension(calls, marks, RUN_KEY, "left", hot_rows)
+    tagged = join_dimension(calls, marks, RUN_KEY, "left", hot_rows, hot=hot)
     return tagged.filter(
         F.col("stored_last_seq").isNull() | (F.col("seq") > F.col("stored_last_seq"))
     )
@@ -430,9 +437,11 @@ def applied_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
     The first-call rule holds only for runs not stored: a call of a stored
     run is never its run's first.
     """
-    fresh = unapplied_calls(enriched_calls(events), stored, hot_rows)
+    calls = enriched_calls(events)
+    hot = hot_runs(calls, hot_rows)
+    fresh = unapplied_calls(calls, stored, hot_rows, hot)
     firsts = first_seq_per_run(fresh.filter(F.col("stored_last_seq").isNull()))
-    return detail_rows(fresh.drop("stored_last_seq"), firsts, hot_rows)
+    return detail_rows(fresh.drop("stored_last_seq"), firsts, hot_rows, hot)
 
 
 def summary_as_of(stored: DataFrame, events: DataFrame, instant: Column) -> DataFrame:
@@ -477,10 +486,13 @@ def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
 
 def flush_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Detail rows of flushed calls; the count is the sum of the routed counts."""
-    fresh = unapplied_calls(enriched_calls(events), stored, hot_rows)
+    calls = enriched_calls(events)
+    hot = hot_runs(calls, hot_rows)
+    fresh = unapplied_calls(calls, stored, hot_rows, hot)
     firsts = first_seq_per_run(fresh.filter(F.col("stored_last_seq").isNull()))
     routed = sum((F.col(c) for c in COUNT_COLUMNS[1:]), F.col(COUNT_COLUMNS[0]))
-    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed), firsts, hot_rows)
+    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed), firsts, hot_rows,
+                       hot)
 
 
 # --------------------------------------------------------------------------
@@ -504,13 +516,15 @@ def staged_runs(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
     close_at = calls.groupBy(*RUN_KEY).agg(
         F.min(F.when(F.col("closes"), F.col("seq"))).alias("close_seq")
     )
-    calls = join_dimension(calls, close_at, RUN_KEY, "inner", hot_rows)
+    hot = hot_runs(calls, hot_rows)
+    calls = join_dimension(calls, close_at, RUN_KEY, "inner", hot_rows, hot=hot)
     before = calls.filter(F.col("close_seq").isNull() | (F.col("seq") < F.col("close_seq")))
     p_fields = ["seq", "step_no_num", "area", "subject", "load_type", "schema_name", "table_name",
                 "base_date", "round", "step_no", "step_end", "run_elapsed"]
     p_rows = before.groupBy(*RUN_KEY).agg(F.max_by(F.struct(*p_fields), F.col("seq")).alias("p"))
     with_p = join_dimension(
-        before.select(*RUN_KEY, "seq", "step_no_num", *COUNT_COLUMNS), p_rows, RUN_KEY, "inner", hot_rows
+        before.select(*RUN_KEY, "seq", "step_no_num", *COUNT_COLUMNS), p_rows, RUN_KEY, "inner",
+        hot_rows, hot=hot,
     )
     counted = with_p.filter(
         (F.col("seq") == F.col("p.seq"))

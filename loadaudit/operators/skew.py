@@ -41,14 +41,19 @@ def join_dimension(
     how: str = "inner",
     hot_rows: int = DEFAULT_HOT_ROWS,
     salts: int = DEFAULT_SALTS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (unique on ``keys``), salting hot keys.
 
     ``how`` is ``inner`` or ``left``.  The result equals
-    ``facts.join(dim, keys, how)``.
+    ``facts.join(dim, keys, how)``.  ``hot`` is a precomputed set of hot keys
+    (``hot_keys``); pass the same one to several joins over facts derived
+    from one source, so the count runs once and its broadcast is reused.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(facts.select(*keys), keys, hot_rows).withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(facts.select(*keys), keys, hot_rows)
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     content_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
     salted_facts = facts.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(content_hash, F.lit(salts))).otherwise(F.lit(0))
