@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import seconds_between
 from loadaudit.operators.joblog import RUN_KEY
+from loadaudit.operators.ranking import group_row_number
 from loadaudit.operators.skew import DEFAULT_HOT_ROWS, join_dimension
 
 
@@ -163,14 +164,20 @@ def duplicate_calls(events: DataFrame) -> DataFrame:
 
 
 def failure_streaks(summary: DataFrame, min_runs: int = 3) -> DataFrame:
-    """Maximal streaks of consecutive failed runs per program (gaps and islands)."""
-    w = Window.partitionBy("program_id").orderBy("run_start")
+    """Maximal streaks of consecutive failed runs per program (gaps and islands).
+
+    A run's position among its program's runs minus its position among the
+    program's failed runs is constant along a streak.  Both positions come
+    from range-partitioned row numbers, so a program with very many runs is
+    spread over many tasks.
+    """
     failed = F.coalesce(F.col("result_code") == "99", F.lit(False))
-    marked = summary.select("program_id", "run_start", failed.alias("failed")).withColumn(
-        "island", F.sum(F.when(~F.col("failed"), 1).otherwise(0)).over(w)
-    )
+    runs = summary.select("program_id", "run_start", failed.alias("failed"))
+    order = [F.col("run_start").asc()]
+    numbered = group_row_number(runs, ["program_id"], order, "n_all")
+    fails = group_row_number(numbered.filter("failed"), ["program_id"], order, "n_failed")
     return (
-        marked.filter("failed")
+        fails.withColumn("island", F.col("n_all") - F.col("n_failed"))
         .groupBy("program_id", "island")
         .agg(
             F.min("run_start").alias("first_run_start"),
