@@ -404,7 +404,14 @@ def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_H
     exactly as a new batch.  Stored runs without calls pass through unchanged.
     One full outer join by run and one projection; no branches.
     """
-    fresh = unapplied_calls(calls, stored, hot_rows)
+    return merge_unapplied(stored, unapplied_calls(calls, stored, hot_rows))
+
+
+def merge_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
+    """``merge_summary`` from calls already filtered by ``unapplied_calls``.
+
+    With ``mark``, adds ``applied``: whether the row took any of the calls.
+    """
     rolled = run_rollup(fresh.drop("stored_last_seq"))
     joined = _outer_by_run(stored, rolled)
     kept = {c: F.col(f"s_{c}") for c in SUMMARY_COLUMNS}
@@ -423,7 +430,10 @@ def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_H
         ),
         "last_seq": F.col("last_seq"),
     })
-    return joined.select(*_pick(kept, updated, _new_run_columns()))
+    cols = _pick(kept, updated, _new_run_columns())
+    if mark:
+        cols.append(F.col("program_id").isNotNull().alias("applied"))
+    return joined.select(*cols)
 
 
 def incremental_merge(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -463,7 +473,12 @@ def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
     status and ``last_seq`` from the flush, keeping its step number,
     descriptors, base date and round.
     """
-    fresh = unapplied_calls(enriched_calls(events), stored, hot_rows).drop("stored_last_seq")
+    return flush_unapplied(stored, unapplied_calls(enriched_calls(events), stored, hot_rows))
+
+
+def flush_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
+    """``buffered_flush`` from calls already filtered by ``unapplied_calls``."""
+    fresh = fresh.drop("stored_last_seq")
     maxed = ["area", "subject", "load_type", "schema_name", "table_name", "base_date", "round",
              "step_no", "run_end", "run_elapsed", "result_code", "error_no", "error_msg"]
     flushed = fresh.withColumn("run_end", F.col("step_end")).groupBy(*RUN_KEY).agg(
@@ -481,7 +496,10 @@ def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
     new = {c: F.col(c) for c in SUMMARY_COLUMNS if c not in ("finished", "run_date")}
     new["finished"] = F.lit("Y")
     new["run_date"] = F.to_date("run_start")
-    return joined.select(*_pick(kept, updated, new))
+    cols = _pick(kept, updated, new)
+    if mark:
+        cols.append(F.col("program_id").isNotNull().alias("applied"))
+    return joined.select(*cols)
 
 
 def flush_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -490,9 +508,13 @@ def flush_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_H
     hot = hot_runs(calls, hot_rows)
     fresh = unapplied_calls(calls, stored, hot_rows, hot)
     firsts = first_seq_per_run(fresh.filter(F.col("stored_last_seq").isNull()))
-    routed = sum((F.col(c) for c in COUNT_COLUMNS[1:]), F.col(COUNT_COLUMNS[0]))
-    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed), firsts, hot_rows,
-                       hot)
+    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed_total()), firsts,
+                       hot_rows, hot)
+
+
+def routed_total() -> Column:
+    """Sum of the four routed counts (0 for an unknown DML kind)."""
+    return sum((F.col(c) for c in COUNT_COLUMNS[1:]), F.col(COUNT_COLUMNS[0]))
 
 
 # --------------------------------------------------------------------------

@@ -38,14 +38,15 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` as parquet partitioned by ``partition_col``.
 
-    Rows are clustered by the partition column first, so each task writes few
-    files, and sorted within partitions by ``sort_cols`` so that parquet
-    min/max statistics prune well.  ``dynamic`` replaces only the partitions
-    present in ``df`` and leaves the others untouched.
+    Rows are range-partitioned on (partition column, ``sort_cols``) and sorted
+    within each task, so every task writes one contiguous, sorted slice: few
+    files per partition value, tight parquet min/max statistics for pruning,
+    and a partition value holding a large share of the rows is split over
+    several tasks instead of landing in one.  ``dynamic`` replaces only the
+    partition values present in ``df`` and leaves the others untouched.
     """
-    out = df.repartition(partition_col)
-    if sort_cols:
-        out = out.sortWithinPartitions(partition_col, *sort_cols)
+    keys = (partition_col, *sort_cols)
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode(mode).partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
