@@ -342,3 +342,30 @@ def missing_days(summary: DataFrame) -> DataFrame:
     return days.join(done, ["program_id", "d"], "left_anti").select(
         "program_id", F.date_format("d", "yyyyMMdd").alias("base_date")
     )
+
+
+def runtime_trend(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per program and week (starting Monday): runs, finished runs, and the
+    approximate median and 95th percentile of run seconds of finished runs.
+
+    Spotting a program whose runs grow slower week by week; the percentiles
+    come from mergeable sketches, so a busy program never needs its runs in
+    one task.
+    """
+    secs = seconds_between(F.col("run_start"), F.col("run_end"))
+    done = F.when((F.col("finished") == "Y") & secs.isNotNull(), secs)
+    q = F.percentile_approx(done, [0.5, 0.95], accuracy)
+    return (
+        summary.withColumn("week_start", F.date_trunc("week", F.col("run_start")).cast("date"))
+        .groupBy("program_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count(done).alias("finished_runs"),
+            q.alias("q"),
+        )
+        .select(
+            "program_id", "week_start", "runs", "finished_runs",
+            F.col("q")[0].cast("bigint").alias("p50_seconds"),
+            F.col("q")[1].cast("bigint").alias("p95_seconds"),
+        )
+    )

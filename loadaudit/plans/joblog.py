@@ -192,3 +192,8 @@ def log_rowcount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def log_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Base dates on which a daily program has no finished run."""
     return A.missing_days(current_summary(spark, folder))
+
+
+def log_program_runtime_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly run counts and run-time percentiles per program."""
+    return A.runtime_trend(current_summary(spark, folder))

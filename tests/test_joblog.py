@@ -157,3 +157,24 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = -(-q * len(vals) // 1)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= 0.01 * len(vals) + 1 for k in ranks)
+
+
+def test_runtime_trend_brute_force(spark, sf001):
+    s = plans.current_summary(spark, sf001).collect()
+    weeks = {}
+    for r in s:
+        wk = (r.run_start.date() - dt.timedelta(days=r.run_start.weekday()))
+        secs = int((r.run_end - r.run_start).total_seconds()) if r.run_end else None
+        g = weeks.setdefault((r.program_id, wk), [0, []])
+        g[0] += 1
+        if r.finished == "Y" and secs is not None:
+            g[1].append(secs)
+    got = A.runtime_trend(plans.current_summary(spark, sf001)).collect()
+    assert len(got) == len(weeks)
+    for r in got:
+        runs, done = weeks[(r.program_id, r.week_start)]
+        assert (r.runs, r.finished_runs) == (runs, len(done))
+        if done:
+            vals = sorted(done)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == r.p50_seconds]
+            assert any(abs(k - -(-0.5 * len(vals) // 1)) <= 0.01 * len(vals) + 1 for k in ranks)
