@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, join_dimension
+from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
 
 # Last-receipt date the source system stores for a line not yet received.
 NOT_RECEIVED = "0606-06-06"
@@ -59,13 +59,17 @@ def eligible_lines(
     Repeated credit rows change nothing (semi-join); repeated lines count each
     time.
     """
-    keyed = live_lines(lines).join(live_credit_keys(credit), list(CREDIT_KEYS), "left_semi")
+    live = live_lines(lines)
+    keyed = live.join(live_credit_keys(credit), list(CREDIT_KEYS), "left_semi")
     hdr = headers.select(
         "bill_no",
         F.col("last_pay_date").alias("h_last_pay_date"),
         F.col("last_receipt_date").alias("h_last_receipt_date"),
     )
-    joined = join_dimension(keyed, hdr, ["bill_no"], "inner", hot_rows)
+    # Hot bills are counted on the live lines' bill numbers alone: a cheap
+    # columnar pass whose result bounds the hot bills after the credit filter.
+    hot = hot_keys(live.select("bill_no"), ["bill_no"], hot_rows)
+    joined = join_dimension(keyed, hdr, ["bill_no"], "inner", hot_rows, hot=hot)
     received = _true(F.col("last_receipt_date") != F.lit(NOT_RECEIVED).cast("date"))
     due = _true(F.col("pay_date") <= F.col("h_last_pay_date")) | received
     return joined.withColumn("received", received).withColumn("due", due)
@@ -175,7 +179,8 @@ def orphan_lines(
     # bill_no is unique in the headers, so the header side is a dimension.
     has_header = headers.select("bill_no").withColumn("_h", F.lit(True))
     has_credit = live_credit_keys(credit).distinct().withColumn("_c", F.lit(True))
-    flagged = join_dimension(live, has_header, ["bill_no"], "left", hot_rows).join(
+    hot = hot_keys(live.select("bill_no"), ["bill_no"], hot_rows)
+    flagged = join_dimension(live, has_header, ["bill_no"], "left", hot_rows, hot=hot).join(
         has_credit, list(CREDIT_KEYS), "left"
     )
     no_h = F.col("_h").isNull()

@@ -16,7 +16,7 @@ from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import seconds_between
 from loadaudit.operators.joblog import RUN_KEY
 from loadaudit.operators.ranking import group_row_number
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, join_dimension
+from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
 
 
 def program_classes(events: DataFrame) -> DataFrame:
@@ -316,11 +316,12 @@ def rowcount_outliers(
     med = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("cnt", 0.5).alias("median")
     ).filter(F.col("n") >= min_calls)
-    dev = join_dimension(base, med, keys, "inner", hot_rows).withColumn(
+    hot = hot_keys(base.select(*keys), keys, hot_rows)
+    dev = join_dimension(base, med, keys, "inner", hot_rows, hot=hot).withColumn(
         "absdev", F.abs(F.col("cnt") - F.col("median"))
     )
     mad = dev.groupBy(*keys).agg(F.percentile("absdev", 0.5).alias("mad"))
-    flagged = join_dimension(dev, mad, keys, "inner", hot_rows)
+    flagged = join_dimension(dev, mad, keys, "inner", hot_rows, hot=hot)
     return flagged.filter(
         F.col("absdev") > k * F.greatest(F.col("mad"), F.lit(1.0))
     ).select(
