@@ -78,9 +78,9 @@ def dependency_levels(jobs: DataFrame, edges: DataFrame) -> DataFrame:
     settled = checkpointed(
         base.filter(F.col("predecessors") == 0).select("job_name", F.lit(0).alias("level"))
     )
-    pending = edges
+    n_settled = settled.count()
     for _ in range(MAX_ROUNDS):
-        known = pending.join(
+        known = edges.join(
             settled.select(F.col("job_name").alias("pred"), F.col("level").alias("pl")), "pred"
         )
         per_job = known.groupBy("job").agg(
@@ -90,10 +90,11 @@ def dependency_levels(jobs: DataFrame, edges: DataFrame) -> DataFrame:
         fresh = ready.join(
             settled.select(F.col("job_name").alias("job")), "job", "left_anti"
         ).select(F.col("job").alias("job_name"), (F.col("deepest") + 1).alias("level"))
-        fresh = checkpointed(fresh)
-        if fresh.isEmpty():
+        grown = checkpointed(settled.unionByName(fresh))
+        n_grown = grown.count()
+        if n_grown == n_settled:
             break
-        settled = checkpointed(settled.unionByName(fresh))
+        settled, n_settled = grown, n_grown
     return base.join(settled, "job_name", "left").select(
         "job_name",
         F.col("predecessors").cast("bigint").alias("predecessors"),

@@ -9,7 +9,7 @@ import pytest
 ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 
-from loadaudit.session import build_session  # noqa: E402
+from loadaudit.session import build_session
 
 
 @pytest.fixture(scope="session")
