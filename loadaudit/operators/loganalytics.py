@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import seconds_between
 from loadaudit.operators.joblog import RUN_KEY
-from loadaudit.operators.ranking import group_row_number
+from loadaudit.operators.ranking import group_row_number, group_running_sum
 from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
 
 
@@ -222,8 +222,9 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     A run is active over [run_start, run_end]; a missing or earlier end makes
     it active at its start only.  The sweep works on start and end events:
     per-hour counts give the runs active at each hour's start (a cumulative
-    sum over the hour dimension, which the calendar bounds), and a window
-    per hour over that hour's events gives the peak inside it.
+    sum over the hour dimension, which the calendar bounds), and a running
+    sum over each hour's events, range-partitioned so a busy hour spreads
+    over many tasks, gives the peak inside it.
     """
     ends = F.when(
         F.col("run_end").isNotNull() & (F.col("run_end") >= F.col("run_start")), F.col("run_end")
@@ -253,9 +254,12 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     # Active at the hour's first instant: started before it, not ended before it.
     cal = cal.withColumn("at_open", F.col("starts_before") - F.col("ends_before"))
 
-    w_in = Window.partitionBy("hour").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = events.withColumn("delta", F.when(F.col("kind") == 0, 1).otherwise(-1)).withColumn(
-        "running", F.sum("delta").over(w_in)
+    # Running count inside each hour, ordered by instant with starts first.  A
+    # batch window can put a large share of all runs in one hour, so the sum
+    # is range-partitioned rather than a window over the whole hour.
+    swept = group_running_sum(
+        events, ["hour"], [F.col("t").asc(), F.col("kind").asc()],
+        F.when(F.col("kind") == 0, 1).otherwise(-1), "running",
     )
     inner_peak = swept.filter(F.col("kind") == 0).groupBy("hour").agg(F.max("running").alias("inner"))
     out = cal.join(inner_peak, "hour", "left")

@@ -57,3 +57,44 @@ def group_row_number(
     return joined.withColumn(
         out, (F.col("_idx") - F.col("_first") + 1 + F.col("_offset")).cast("int")
     ).drop("_pid", "_idx", "_first", "_offset")
+
+
+def group_running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    value: Column,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``out`` = running sum of ``value`` within its group, in order.
+
+    Same scheme as ``group_row_number``: sums inside each range partition come
+    from a window over (partition, group) pieces, which range partitioning
+    keeps balanced, and each piece adds the totals of its group in earlier
+    partitions.  Rows tying on every order column land in one partition.
+    """
+    group = list(group)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    tagged = checkpointed(
+        df.repartitionByRange(n, *keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_v", value)
+    )
+    piece = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = tagged.withColumn("_local", F.sum("_v").over(piece))
+    blocks = tagged.groupBy(*group, "_pid").agg(F.sum("_v").alias("_tot"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    renamed = blocks.select(
+        *[F.col(g).alias(f"_b{i}") for i, g in enumerate(group)],
+        F.col("_pid").alias("_bpid"), "_offset",
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_b{i}")) for i, g in enumerate(group)]
+    joined = local.join(renamed, [*cond, F.col("_pid") == F.col("_bpid")], "inner")
+    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop(
+        *[f"_b{i}" for i in range(len(group))], "_bpid", "_pid", "_v", "_local", "_offset"
+    )
