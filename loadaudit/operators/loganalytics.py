@@ -216,6 +216,13 @@ def table_load_volume(summary: DataFrame) -> DataFrame:
     ).withColumn("net_rows", F.col("insert_count") - F.col("delete_count"))
 
 
+def _hour_start(ts: Column) -> Column:
+    """Start of the wall-clock hour of a ``timestamp_ntz``, free of any zone."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def concurrency_peak(summary: DataFrame) -> DataFrame:
     """Per wall-clock hour: runs active, runs started, and the peak overlap.
 
@@ -233,15 +240,15 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     # kind 0 = start (counted before ends at the same instant), 1 = end.
     events = runs.select(F.col("s").alias("t"), F.lit(0).alias("kind")).unionByName(
         runs.select(F.col("e").alias("t"), F.lit(1).alias("kind"))
-    ).withColumn("hour", F.date_trunc("hour", F.col("t")).cast("timestamp_ntz"))
+    ).withColumn("hour", _hour_start(F.col("t")))
 
     per_hour = events.groupBy("hour").agg(
         F.count_if(F.col("kind") == 0).alias("starts"),
         F.count_if(F.col("kind") == 1).alias("ends"),
     )
     bounds = runs.agg(
-        F.date_trunc("hour", F.min("s")).cast("timestamp_ntz").alias("lo"),
-        F.date_trunc("hour", F.max("e")).cast("timestamp_ntz").alias("hi"),
+        _hour_start(F.min("s")).alias("lo"),
+        _hour_start(F.max("e")).alias("hi"),
     )
     hours = bounds.select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
@@ -361,7 +368,10 @@ def runtime_trend(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
     done = F.when((F.col("finished") == "Y") & secs.isNotNull(), secs)
     q = F.percentile_approx(done, [0.5, 0.95], accuracy)
     return (
-        summary.withColumn("week_start", F.date_trunc("week", F.col("run_start")).cast("date"))
+        summary.withColumn(
+            "week_start",
+            F.date_sub(F.to_date("run_start"), (F.dayofweek("run_start") + 5) % 7),
+        )
         .groupBy("program_id", "week_start")
         .agg(
             F.count(F.lit(1)).alias("runs"),
