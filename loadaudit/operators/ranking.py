@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from loadaudit.sources.storage import checkpointed
 
-# Rows per range partition the numbering aims for.
-ROWS_PER_PARTITION = 1_000_000
-
-
 def group_row_number(
     df: DataFrame,
     group: Sequence[str],
