@@ -20,7 +20,7 @@ def _digits(c: Column, pos: int, n: int) -> Column:
 
 def is_compact_time(c: Column) -> Column:
     """True when ``c`` is exactly 14 ASCII digits naming a real calendar second."""
-    shaped = c.rlike("^[0-9]{14}$")
+    shaped = c.rlike(r"^[0-9]{14}\z")
     in_range = (
         (_digits(c, 9, 2) <= 23)
         & (_digits(c, 11, 2) <= 59)

@@ -58,7 +58,7 @@ def offsets(days: DataFrame, day_col: str = "base_date") -> DataFrame:
 def real_days(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` that are 8 digits forming a real date."""
     v = F.col(col)
-    parsed = F.when(v.rlike("^[0-9]{8}$"), F.try_to_date(v, "yyyyMMdd"))
+    parsed = F.when(v.rlike(r"^[0-9]{8}\z"), F.try_to_date(v, "yyyyMMdd"))
     return df.select(v.alias(col)).filter(
         parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == v)
     ).distinct()

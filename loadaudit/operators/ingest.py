@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a headed UTF-8 CSV export as clean text records.
 
     The byte-order mark is dropped, blank and all-space lines and comment
     lines (``#`` after leading spaces) are skipped, header names and values
     are trimmed, columns with an empty header are dropped, every value is
-    text, and an empty value becomes ''.
+    text, and an empty value becomes ''.  Quotes within quoted values are doubled.
+    ``multi_line`` allows line breaks in them, at the price of reading each
+    file in one task.
     """
     raw = (
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
         .option("inferSchema", "false")

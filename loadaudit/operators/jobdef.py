@@ -25,9 +25,8 @@ ATTRIBUTES = ["CMDLINE", "DAYSCAL", "DESCRIPTION", "INCOND", "MONTH", "TIMEFROM"
 # Attributes every definition must carry (an input condition is optional).
 REQUIRED = ["CMDLINE", "DAYSCAL", "DESCRIPTION", "MONTH", "TIMEFROM", "TIMEUNTIL"]
 
-# Upper bound on iterations of the graph loops; each round settles at least
-# one more level, so this only stops a runaway loop.
-MAX_ROUNDS = 10_000
+# Levels found in this many rounds are stored together, so that plans stay short.
+LEVELS_PER_CHECKPOINT = 40
 
 
 def _joined_sorted(values: Column) -> Column:
@@ -71,30 +70,25 @@ def dependency_levels(jobs: DataFrame, edges: DataFrame) -> DataFrame:
     Each round settles the jobs whose predecessors are all settled, so the
     loop runs once per level of the dependency graph.
     """
+    edges = checkpointed(edges)
     preds = edges.groupBy("job").agg(F.count(F.lit(1)).alias("predecessors"))
-    base = jobs.join(preds.withColumnRenamed("job", "job_name"), "job_name", "left").fillna(
-        0, ["predecessors"]
-    )
-    settled = checkpointed(
-        base.filter(F.col("predecessors") == 0).select("job_name", F.lit(0).alias("level"))
-    )
-    n_settled = settled.count()
-    for _ in range(MAX_ROUNDS):
-        known = edges.join(
-            settled.select(F.col("job_name").alias("pred"), F.col("level").alias("pl")), "pred"
-        )
-        per_job = known.groupBy("job").agg(
-            F.count(F.lit(1)).alias("known"), F.max("pl").alias("deepest")
-        )
-        ready = per_job.join(preds, "job").filter(F.col("known") == F.col("predecessors"))
-        fresh = ready.join(
-            settled.select(F.col("job_name").alias("job")), "job", "left_anti"
-        ).select(F.col("job").alias("job_name"), (F.col("deepest") + 1).alias("level"))
-        grown = checkpointed(settled.unionByName(fresh))
-        n_grown = grown.count()
-        if n_grown == n_settled:
-            break
-        settled, n_settled = grown, n_grown
+    base = checkpointed(jobs.join(preds.withColumnRenamed("job", "job_name"), "job_name", "left").fillna(
+        0, ["predecessors"]))
+    fresh = base.filter(F.col("predecessors") == 0).select("job_name", F.lit(0).alias("level"))
+    waiting = base.filter(F.col("predecessors") > 0).select(
+        "job_name", F.col("predecessors").alias("open"), F.lit(0).alias("deepest"))
+    settled, rounds = fresh, 0
+    while not fresh.isEmpty():
+        done = edges.join(fresh.withColumnsRenamed({"job_name": "pred", "level": "pl"}), "pred").groupBy(
+            F.col("job").alias("job_name")).agg(F.count(F.lit(1)).alias("n"), F.max("pl").alias("pl"))
+        stepped = checkpointed(waiting.join(done, "job_name", "left").select(
+            "job_name", (F.col("open") - F.coalesce("n", F.lit(0))).alias("open"),
+            F.greatest("deepest", "pl").alias("deepest")))
+        fresh = stepped.filter(F.col("open") == 0).select("job_name", (F.col("deepest") + 1).alias("level"))
+        waiting = stepped.filter(F.col("open") > 0)
+        settled, rounds = settled.unionByName(fresh), rounds + 1
+        if rounds % LEVELS_PER_CHECKPOINT == 0:
+            settled = checkpointed(settled)
     return base.join(settled, "job_name", "left").select(
         "job_name",
         F.col("predecessors").cast("bigint").alias("predecessors"),
@@ -105,7 +99,7 @@ def dependency_levels(jobs: DataFrame, edges: DataFrame) -> DataFrame:
 def _trim_acyclic(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeatedly drop nodes without incoming or outgoing edges; no cycle
     passes through them."""
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_out = edges.select(F.col("job").alias("n")).distinct()
         has_in = edges.select(F.col("pred").alias("n")).distinct()
         keep = checkpointed(nodes.join(has_out, "n", "left_semi").join(has_in, "n", "left_semi"))
@@ -117,13 +111,12 @@ def _trim_acyclic(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
         if keep.count() == nodes.count():
             return keep, kept_edges
         nodes, edges = keep, kept_edges
-    return nodes, edges
 
 
 def _propagate_min(nodes: DataFrame, edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Per node, the smallest node name that reaches it along ``src -> dst``."""
     label = nodes.select("n", F.col("n").alias("lab"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         incoming = (
             edges.join(label.select(F.col("n").alias(src), F.col("lab").alias("l")), src)
             .groupBy(F.col(dst).alias("n"))
@@ -137,7 +130,6 @@ def _propagate_min(nodes: DataFrame, edges: DataFrame, src: str, dst: str) -> Da
         if changed.isEmpty():
             return new
         label = new
-    return label
 
 
 def dependency_cycles(jobs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -152,9 +144,7 @@ def dependency_cycles(jobs: DataFrame, edges: DataFrame) -> DataFrame:
     nodes = jobs.select(F.col("job_name").alias("n"))
     nodes, edges = _trim_acyclic(nodes, edges)
     found = None
-    for _ in range(MAX_ROUNDS):
-        if nodes.isEmpty():
-            break
+    while not nodes.isEmpty():
         # fwd: smallest name reachable from the node (edges job -> pred).
         fwd = _propagate_min(nodes, edges, "pred", "job").withColumnRenamed("lab", "fwd")
         bwd = _propagate_min(nodes, edges, "job", "pred").withColumnRenamed("lab", "bwd")

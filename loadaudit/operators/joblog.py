@@ -82,13 +82,13 @@ KIND_OF_COUNT = {"insert_count": "I", "delete_count": "D", "read_count": "L", "r
 
 def _row_count_ok(c: Column) -> Column:
     t = F.trim(c)
-    return t.rlike("^-?[0-9]+$") & F.expr("try_cast(trim(row_count) AS BIGINT)").isNotNull()
+    return t.rlike(r"^-?[0-9]+\z") & F.expr("try_cast(trim(row_count) AS BIGINT)").isNotNull()
 
 
 def _base_month_ok(c: Column) -> Column:
     head = F.substring(c, 1, 6)
     month = F.substring(head, 5, 2).try_cast("int")
-    return head.rlike("^[0-9]{6}$") & (month >= 1) & (month <= 12)
+    return head.rlike(r"^[0-9]{6}\z") & (month >= 1) & (month <= 12)
 
 
 def reject_reason(events: DataFrame) -> Column:

@@ -192,9 +192,9 @@ def failure_streaks(summary: DataFrame, min_runs: int = 3) -> DataFrame:
 def base_date_lag(summary: DataFrame) -> DataFrame:
     """Runs whose base date is not the usual one for the day they ran."""
     bd = F.col("base_date")
-    daily_date = F.when(bd.rlike("^[0-9]{8}$"), F.try_to_date(bd, "yyyyMMdd"))
+    daily_date = F.when(bd.rlike(r"^[0-9]{8}\z"), F.try_to_date(bd, "yyyyMMdd"))
     is_daily = daily_date.isNotNull() & (F.date_format(daily_date, "yyyyMMdd") == bd)
-    is_monthly = bd.rlike("^[0-9]{6}$")
+    is_monthly = bd.rlike(r"^[0-9]{6}\z")
     run_day = F.to_date("run_start")
     expected = F.when(is_daily, F.date_format(F.date_sub(run_day, 1), "yyyyMMdd")).when(
         is_monthly, F.date_format(F.add_months(F.trunc(run_day, "month"), -1), "yyyyMM")
@@ -344,7 +344,7 @@ def rowcount_outliers(
 def missing_days(summary: DataFrame) -> DataFrame:
     """Base dates between a daily program's first and last with no finished run."""
     bd = F.col("base_date")
-    parsed = F.when(bd.rlike("^[0-9]{8}$"), F.try_to_date(bd, "yyyyMMdd"))
+    parsed = F.when(bd.rlike(r"^[0-9]{8}\z"), F.try_to_date(bd, "yyyyMMdd"))
     daily = summary.select("program_id", parsed.alias("d"), "finished", "base_date").filter(
         F.col("d").isNotNull() & (F.date_format("d", "yyyyMMdd") == F.col("base_date"))
     )

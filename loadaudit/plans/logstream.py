@@ -9,18 +9,13 @@ from loadaudit.sources.storage import run_folder
 from loadaudit.sources.tables import read_table, stream_table
 from loadaudit.streaming import logstream as S
 
-# Seconds a stream run may take before the job gives up waiting.
-STREAM_TIMEOUT = 1800
-
 
 def run_stream(spark: SparkSession, folder: str, job: str) -> tuple[S.StreamTables, DataFrame]:
     """Stream every call of the feed through the pipeline, from the stored summary."""
     tables = S.StreamTables(run_folder(spark, job))
     start = read_table(spark, folder, "run_log").select(*L.SUMMARY_COLUMNS)
     query = S.start_log_stream(spark, stream_table(spark, folder, "step_events"), start, tables)
-    query.awaitTermination(STREAM_TIMEOUT)
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # until all input is processed; raises what stopped the stream
     return tables, start
 
 
@@ -31,6 +26,10 @@ def log_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_stream_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Step detail appended once per call from the streamed call feed."""
+    """Step detail of the streamed call feed, each call once.
+
+    The stream stores each applied call; which time a row shows as elapsed
+    depends on its run's first call, which may come late, and is settled here.
+    """
     tables, start = run_stream(spark, folder, "stream_detail")
     return S.read_detail(spark, tables, start)

@@ -2,15 +2,19 @@
 
 Job output goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), or the SQL warehouse folder when no checkpoint
-folder is configured; never a machine-local temporary folder.  Each job run
+folder is configured and that one is shared too; on a cluster never a machine-local temporary folder.  Each job run
 takes a fresh sub-folder, so reruns never collide and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -20,9 +24,23 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        local = urlsplit(root).scheme in ("", "file")
+        if local and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet table has been written at ``path``; storage errors rise."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/loadaudit/{job}/{uuid.uuid4().hex}"
@@ -61,6 +79,12 @@ def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     writer.parquet(path)
 
 
+def write_load(df: DataFrame, path: str, load_id: str) -> None:
+    """Write one load's rows as its own partition, replacing those of an earlier try."""
+    df.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     sc = df.sparkSession.sparkContext

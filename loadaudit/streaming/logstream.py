@@ -4,7 +4,7 @@ Each micro-batch (``foreachBatch``) does three writes, all keyed by what they
 contain so that a replayed batch rewrites the same bytes:
 
 1. The *call ledger*: the batch's valid calls not applied before, enriched,
-   written to partition ``batch_id=<id>`` (overwritten on replay).  A call is
+   written by run date to partition ``batch_id=<id>`` (overwritten on replay).  A call is
    new if its seq is above its run's starting ``last_seq`` in the stored
    summary and no earlier batch's ledger holds it.  The ledger is the step
    detail table: one row per applied call.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadaudit.operators import joblog as L
-from loadaudit.sources.storage import write_partitioned
+from loadaudit.sources.storage import table_exists, write_partitioned
 
 LEDGER_COLUMNS = [
     "seq", "program_id", "run_start", "area", "subject", "load_type", "schema_name",
@@ -60,14 +60,6 @@ class StreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class LogStreamMerger:
     """The ``foreachBatch`` function of the streaming log pipeline."""
 
@@ -76,10 +68,9 @@ class LogStreamMerger:
         self.tables = tables
         self.start = start.select(*L.SUMMARY_COLUMNS)
 
-    def _ledger_before(self, batch_id: int) -> DataFrame | None:
-        if not _exists(self.spark, self.tables.ledger):
-            return None
-        return self.spark.read.parquet(self.tables.ledger).filter(F.col("batch_id") < batch_id)
+    def _ledger(self, dates: list) -> DataFrame:
+        """The stored calls of runs that started on these dates; other partitions aren't read."""
+        return self.spark.read.parquet(self.tables.ledger).filter(F.col("run_date").isin(dates))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -88,27 +79,32 @@ class LogStreamMerger:
             "batch_id"
         ).parquet(self.tables.rejects)
 
-        calls = L.unapplied_calls(L.enriched_calls(batch), self.start).select(*LEDGER_COLUMNS)
-        before = self._ledger_before(batch_id)
-        if before is not None:
+        enriched = L.enriched_calls(batch).withColumn("run_date", F.to_date("run_start"))
+        dates = [r.run_date for r in enriched.select("run_date").distinct().collect()]
+        calls = L.unapplied_calls(enriched, self.start).select(*LEDGER_COLUMNS, F.to_date("run_start").alias("run_date"))
+        if table_exists(spark, self.tables.ledger):
+            before = self._ledger(dates).filter(F.col("batch_id") < batch_id)
             calls = calls.join(before.select("seq"), "seq", "left_anti")
         calls.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.tables.ledger)
+        ).partitionBy("run_date", "batch_id").parquet(self.tables.ledger)
+        if not table_exists(spark, self.tables.ledger):
+            return
 
         # Runs this batch touched, recomputed from the start row and the ledger.
-        ledger = spark.read.parquet(self.tables.ledger).filter(F.col("batch_id") <= batch_id)
+        ledger = self._ledger(dates).filter(F.col("batch_id") <= batch_id)
         this_batch = ledger.filter(F.col("batch_id") == batch_id)
         touched = this_batch.select(*L.RUN_KEY).distinct()
         if touched.isEmpty():
             return
-        run_calls = ledger.join(touched, L.RUN_KEY, "left_semi").drop("batch_id")
+        run_calls = ledger.join(touched, L.RUN_KEY, "left_semi").drop("batch_id", "run_date")
         start_rows = self.start.join(touched, L.RUN_KEY, "left_semi")
         fresh = L.merge_summary(start_rows, run_calls)
 
-        current = spark.read.parquet(self.tables.summary).select(*L.SUMMARY_COLUMNS)
-        dates = fresh.select("run_date").distinct()
-        kept = current.join(dates, ["run_date"], "left_semi").join(touched, L.RUN_KEY, "left_anti")
+        current = spark.read.parquet(self.tables.summary).select(*L.SUMMARY_COLUMNS).filter(
+            F.col("run_date").isin(dates))
+        changed = fresh.select("run_date").distinct()
+        kept = current.join(changed, ["run_date"], "left_semi").join(touched, L.RUN_KEY, "left_anti")
         write_partitioned(kept.unionByName(fresh), self.tables.summary, "run_date",
                           ("program_id", "run_start"), dynamic=True)
 
@@ -127,7 +123,7 @@ def start_log_stream(
     summary the stream begins from, written as the summary table on the first
     run only.
     """
-    if not _exists(spark, tables.summary):
+    if not table_exists(spark, tables.summary):
         write_partitioned(start.select(*L.SUMMARY_COLUMNS), tables.summary, "run_date",
                           ("program_id", "run_start"))
     writer = source.writeStream.foreachBatch(LogStreamMerger(spark, start, tables)).option(
@@ -151,7 +147,7 @@ def read_detail(spark: SparkSession, tables: StreamTables, start: DataFrame) ->
     A run not in the starting summary stores its run elapsed time on its
     lowest applied seq; every other call stores its step elapsed time.
     """
-    ledger = spark.read.parquet(tables.ledger).drop("batch_id")
+    ledger = spark.read.parquet(tables.ledger).drop("batch_id", "run_date")
     new_runs = ledger.join(start.select(*L.RUN_KEY), L.RUN_KEY, "left_anti")
     firsts = L.first_seq_per_run(new_runs)
     return L.detail_rows(ledger, firsts)
