@@ -23,10 +23,11 @@ from loadaudit.llm.tables import stored
 from loadaudit.llm.tiles import by_group, in_tiles, shared_groups
 
 MIN_COSINE = 0.93
-CODEWORDS = 256
-CODES = 4
-CAP = 3.4    # threshold in standard deviations of a random vector's projection
+CODEWORDS = 512
+CODES = 6
+CAP = 3.8    # threshold in standard deviations of a random vector's projection
 TILE = 1024  # a filter with more vectors is searched in tiles of twice as many
+SMALL = 32   # tiles of up to so many vectors are first searched many at a time
 
 
 def product_codes(dim: int) -> list[list[np.ndarray]]:
@@ -36,14 +37,15 @@ def product_codes(dim: int) -> list[list[np.ndarray]]:
         rotation = np.linalg.qr(rng.standard_normal((dim, dim)))[0]
         halves = [rng.standard_normal((CODEWORDS, len(part))) @ part
                   for part in (rotation[:(dim + 1) // 2], rotation[(dim + 1) // 2:])]
-        codes.append([c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) for c in halves])
+        codes.append([(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)).astype(np.float32)
+                      for c in halves])
     return codes
 
 
 def passed_filters(unit: np.ndarray, codes: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """For unit vectors in rows: pairs of a row and a filter that it passes."""
     least = min(CAP * np.sqrt(2 / unit.shape[1]), 0.9)  # few components: caps that some filter always has
-    rows, filters = [], []
+    unit, rows, filters = unit.astype(np.float32), [], []
     for k, (first, second) in enumerate(codes):
         a, b = unit @ first.T, unit @ second.T
         row, i = np.nonzero(a + b.max(1, keepdims=True) >= least)
@@ -78,11 +80,43 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _unit_rows(embedding: pa.ListArray) -> np.ndarray:
+    return _units(embedding.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(embedding), -1))
+
+
+def _with_near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without those of small tiles that hold no near pair.
+
+    Most tiles are such, with two or three vectors that only share a filter by
+    chance.  All small tiles of a batch are searched at once: each row is
+    compared with the next in its tile, then with the one after, and so on.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.stack([batch["filter"].to_numpy(), batch["tile"].to_numpy()])
+        tile = np.r_[0, np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0))]
+        keep = np.bincount(tile) > SMALL
+        keep[[0, -1]] = True  # these may go on in the batches beside this one
+        size = batch["embedding"].value_lengths().to_numpy()
+        for n in np.unique(size):  # a tile's vectors have equal numbers of components
+            at = np.flatnonzero((size == n) & ~keep[tile])
+            if not len(at):
+                continue
+            unit, own = _unit_rows(batch["embedding"].take(pa.array(at))), tile[at]
+            for step in range(1, SMALL):
+                i = np.flatnonzero(own[step:] == own[:-step])
+                if not len(i):
+                    break
+                near = np.einsum("ij,ij->i", unit[i], unit[i + step]) >= MIN_COSINE - 1e-9
+                keep[own[i[near]]] = True
+        yield batch.filter(pa.array(keep[tile]))
+
+
 def _linked(rows: pa.Table) -> pa.RecordBatch:
     """Links that a tile's filter is the first to have: their number and a spanning forest."""
     ids, block, n = rows["row"].to_numpy(), rows["block"].to_numpy(), len(rows)
-    vectors = rows["embedding"].combine_chunks()
-    unit = _units(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1))
+    unit = _unit_rows(rows["embedding"].combine_chunks())
     mine, own = rows["filter"][0].as_py(), rows["own"].combine_chunks()
     filters, owner = own.flatten().to_numpy(), np.repeat(np.arange(n), own.value_lengths().to_numpy())
     filters, owner = filters[filters < mine], owner[filters < mine]
@@ -143,7 +177,9 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     keys = ["filter", "tile"]
     found = stored(in_tiles(entries, "members", "row", TILE).drop("members")
                    .join(rows.select("row", "embedding").join(own, "row"), "row").repartition(*keys)
-                   .sortWithinPartitions(*keys).mapInArrow(by_group(keys, _linked), "row long, links long, root long"),
+                   .sortWithinPartitions(*keys)
+                   .mapInArrow(lambda batches: by_group(keys, _linked)(_with_near_pairs(batches)),
+                               "row long, links long, root long"),
                    "vector_links")
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     component = stored(connected_components(found.select(F.col("row").alias("a"), F.col("root").alias("b"))),
