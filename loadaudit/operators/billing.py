@@ -12,9 +12,10 @@ Definitions, per line with its header ``H``:
 * ``due``: ``pay_date <= H.last_pay_date`` or ``received``.
 * A NULL condition counts as false; aggregates ignore NULLs.
 
-Plan: filter lines (pushed to the scan), semi-join the live credit keys on
-the four line keys, join the header on bill number with hot bills split off
-to a broadcast join, then one partially aggregated group-by.
+Plan: filter lines (pushed to the scan), join the narrow headers on bill number
+with every bill's lines spread over several tasks, roll up to billing groups,
+and only then look up the credit keys: all live lines of a group share one.
+Reports that need no header dates count lines per group before any join.
 """
 
 from __future__ import annotations
@@ -22,13 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
+from loadaudit.operators.skew import join_dimension
 
 # Last-receipt date the source system stores for a line not yet received.
 NOT_RECEIVED = "0606-06-06"
 
 GROUP_KEYS = ("bill_no", "product_code", "mgmt_no")
-CREDIT_KEYS = ("bill_no", "product_code", "mgmt_no", "detail_code")
 
 
 def _true(c: Column) -> Column:
@@ -40,41 +40,39 @@ def live_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("deleted") == 0) & (F.col("detail_code") == "00"))
 
 
-def live_credit_keys(credit: DataFrame) -> DataFrame:
-    """Keys of live credit rows (``bill_code`` ``00``, not deleted)."""
-    return credit.filter((F.col("deleted") == 0) & (F.col("bill_code") == "00")).select(
-        *CREDIT_KEYS
-    )
-
+def live_credit_groups(credit: DataFrame) -> DataFrame:
+    """Billing groups with a live credit row (``bill_code`` ``00``, not deleted) for billable lines."""
+    live = (F.col("deleted") == 0) & (F.col("bill_code") == "00") & (F.col("detail_code") == "00")
+    return credit.filter(live).select(*GROUP_KEYS)
 
-def eligible_lines(
-    lines: DataFrame,
-    headers: DataFrame,
-    credit: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Live lines with a header and a live credit key, plus ``h_last_pay_date``,
-    ``h_last_receipt_date``, ``received`` and ``due``.
 
-    Repeated credit rows change nothing (semi-join); repeated lines count each
-    time.
-    """
-    live = live_lines(lines)
-    keyed = live.join(live_credit_keys(credit), list(CREDIT_KEYS), "left_semi")
+def lines_with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Live lines with a header, plus ``h_last_pay_date``, ``h_last_receipt_date``, ``received`` and ``due``."""
     hdr = headers.select(
         "bill_no",
         F.col("last_pay_date").alias("h_last_pay_date"),
         F.col("last_receipt_date").alias("h_last_receipt_date"),
     )
-    # Hot bills are counted on the live lines' bill numbers alone: a cheap
-    # columnar pass whose result bounds the hot bills after the credit filter.
-    hot = hot_keys(live.select("bill_no"), ["bill_no"], hot_rows)
-    joined = join_dimension(keyed, hdr, ["bill_no"], "inner", hot_rows, hot=hot)
+    joined = join_dimension(live_lines(lines), hdr, ["bill_no"])
     received = _true(F.col("last_receipt_date") != F.lit(NOT_RECEIVED).cast("date"))
     due = _true(F.col("pay_date") <= F.col("h_last_pay_date")) | received
     return joined.withColumn("received", received).withColumn("due", due)
 
 
+def eligible_counts(lines: DataFrame, headers: DataFrame, credit: DataFrame, by: str) -> DataFrame:
+    """Eligible lines counted per billing group and ``by``: ``lines``, ``paid_lines``, ``unpaid_lines``.
+
+    Repeated credit rows change nothing; repeated lines count each time.
+    """
+    counted = live_lines(lines).groupBy(*GROUP_KEYS, by).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("paid") == 1).alias("paid_lines"),
+        F.count_if(F.col("paid") == 0).alias("unpaid_lines"),
+    )
+    with_header = join_dimension(counted, headers.select("bill_no"), ["bill_no"], "left_semi")
+    return with_header.join(live_credit_groups(credit), list(GROUP_KEYS), "left_semi")
+
+
 def _rollup_columns() -> dict[str, Column]:
     product_due_rule = F.substring("product_code", 1, 1).isin("2", "7", "8")
     qualifies = F.when(product_due_rule, F.col("due")).otherwise(
@@ -93,6 +91,8 @@ def _rollup_columns() -> dict[str, Column]:
         "_sum_paid": F.sum("paid"),
         "_sum_paid_received": F.sum(F.when(receipt_ok, F.col("paid"))),
         "hold_code": F.min(F.when(F.col("due"), F.col("hold_code")).otherwise(F.lit("Z"))),
+        "oldest_due": F.min(F.when(F.col("due"), F.col("pay_date"))),
+        "last_pay_date": F.max("h_last_pay_date"),
     }
 
 
@@ -115,23 +115,20 @@ def _rule_columns() -> tuple[Column, Column]:
     return rule, paid_off
 
 
-def billing_rollup(eligible: DataFrame) -> DataFrame:
+def billing_rollup(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """One row per billing group with the rollup and the paid-off rule applied."""
-    aggs = _rollup_columns()
-    grouped = eligible.groupBy(*GROUP_KEYS).agg(*[c.alias(n) for n, c in aggs.items()])
+    grouped = lines_with_header(lines, headers).groupBy(*GROUP_KEYS).agg(
+        *[c.alias(n) for n, c in _rollup_columns().items()]
+    )
     rule, paid_off = _rule_columns()
-    return grouped.withColumn("rule", rule).withColumn("paid_off", paid_off)
+    live = grouped.join(live_credit_groups(credit), list(GROUP_KEYS), "left_semi")
+    return live.withColumn("rule", rule).withColumn("paid_off", paid_off)
 
 
-def billing_status(
-    lines: DataFrame, headers: DataFrame, credit: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def billing_status(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """Customer, member, last installment, paid-off flag and hold code per group."""
-    rolled = billing_rollup(eligible_lines(lines, headers, credit, hot_rows))
-    return rolled.select(
-        "bill_no",
-        "product_code",
-        "mgmt_no",
+    return billing_rollup(lines, headers, credit).select(
+        *GROUP_KEYS,
         "customer_no",
         "member_no",
         F.col("last_installment").cast("bigint").alias("last_installment"),
@@ -140,12 +137,22 @@ def billing_status(
     )
 
 
-def paid_off_rules(
-    lines: DataFrame, headers: DataFrame, credit: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def paid_off_rules(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """Which paid-off rule decided each group: ``a``, ``b``, ``c`` or ``none``."""
-    rolled = billing_rollup(eligible_lines(lines, headers, credit, hot_rows))
-    return rolled.select(*GROUP_KEYS, "rule", "paid_off")
+    return billing_rollup(lines, headers, credit).select(*GROUP_KEYS, "rule", "paid_off")
+
+
+def hold_aging(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
+    """Held groups and their bills per hold code and age of the oldest due line.
+
+    The age, ``days_past``, runs from that line's pay date to the header's last
+    payment date; it is NULL if no due line has a pay date.
+    """
+    held = billing_rollup(lines, headers, credit).filter("hold_code <> 'Z'")
+    days = F.datediff("last_pay_date", "oldest_due").alias("days_past")
+    return held.groupBy("hold_code", days).agg(
+        F.count(F.lit(1)).alias("groups"), F.count_distinct("bill_no").alias("bills")
+    )
 
 
 def product_summary(status: DataFrame) -> DataFrame:
@@ -171,40 +178,23 @@ def hold_report(status: DataFrame) -> DataFrame:
     )
 
 
-def orphan_lines(
-    lines: DataFrame, headers: DataFrame, credit: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def orphan_lines(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """Live billable lines dropped for a missing header or live credit key."""
-    live = live_lines(lines).select(*CREDIT_KEYS)
-    # bill_no is unique in the headers, so the header side is a dimension.
-    has_header = headers.select("bill_no").withColumn("_h", F.lit(True))
-    has_credit = live_credit_keys(credit).distinct().withColumn("_c", F.lit(True))
-    hot = hot_keys(live.select("bill_no"), ["bill_no"], hot_rows)
-    flagged = join_dimension(live, has_header, ["bill_no"], "left", hot_rows, hot=hot).join(
-        has_credit, list(CREDIT_KEYS), "left"
-    )
-    no_h = F.col("_h").isNull()
-    no_c = F.col("_c").isNull()
-    return (
-        flagged.filter(no_h | no_c)
-        .withColumn(
-            "reason",
-            F.when(no_h & no_c, F.lit("both"))
-            .when(no_h, F.lit("no_header"))
-            .otherwise(F.lit("no_credit")),
-        )
-        .groupBy(*GROUP_KEYS)
-        # Every live line has detail code '00', so all lines of a group share
-        # one credit key and one header: the reason is the same for the group.
-        .agg(F.count(F.lit(1)).alias("lines"), F.max("reason").alias("reason"))
-    )
+    # All live lines of a group share one header and one credit key.
+    counted = live_lines(lines).groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("lines"))
+    has_header = headers.select("bill_no").distinct().withColumn("_h", F.lit(True))
+    has_credit = live_credit_groups(credit).distinct().withColumn("_c", F.lit(True))
+    flagged = join_dimension(counted, has_header, ["bill_no"], "left").join(has_credit, list(GROUP_KEYS), "left")
+    no_h, no_c = F.col("_h").isNull(), F.col("_c").isNull()
+    reason = F.when(no_h & no_c, "both").when(no_h, "no_header").otherwise("no_credit")
+    return flagged.filter(no_h | no_c).select(*GROUP_KEYS, "lines", reason.alias("reason"))
 
 
-def customer_topk(eligible: DataFrame, k: int = 20) -> DataFrame:
+def customer_topk(lines: DataFrame, headers: DataFrame, credit: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` customers with the most unpaid eligible lines (ties: lower id)."""
-    unpaid = eligible.filter(F.col("customer_no").isNotNull() & (F.col("paid") == 0))
+    unpaid = eligible_counts(lines.filter("customer_no IS NOT NULL AND paid = 0"), headers, credit, "customer_no")
     per_customer = unpaid.groupBy("customer_no").agg(
-        F.count(F.lit(1)).alias("unpaid_lines"), F.count_distinct("bill_no").alias("bills")
+        F.sum("unpaid_lines").alias("unpaid_lines"), F.count_distinct("bill_no").alias("bills")
     )
     top = per_customer.orderBy(F.col("unpaid_lines").desc(), F.col("customer_no").asc()).limit(k)
     return top.select(
@@ -224,14 +214,16 @@ def _rank_window(desc_col: str, asc_col: str):
     return Window.orderBy(F.col(desc_col).desc(), F.col(asc_col).asc())
 
 
-def installment_mix(eligible: DataFrame) -> DataFrame:
+def installment_mix(lines: DataFrame, headers: DataFrame, credit: DataFrame) -> DataFrame:
     """Eligible lines, groups and share paid by plan length (months)."""
+    # One row per group and plan length, so counting rows counts groups.
     return (
-        eligible.groupBy("months")
+        eligible_counts(lines, headers, credit, "months")
+        .groupBy("months")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(*GROUP_KEYS).alias("groups"),
-            F.count_if(F.col("paid") == 1).alias("paid_lines"),
+            F.sum("lines").alias("lines"),
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("paid_lines").alias("paid_lines"),
         )
         .withColumn("paid_share", (F.col("paid_lines") / F.col("lines")).cast("double"))
     )

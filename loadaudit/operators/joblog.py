@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import hhmmss, is_compact_time, parse_compact_time, seconds_between
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
+from loadaudit.operators.skew import join_dimension
+from loadaudit.sources.storage import checkpointed
 
 RUN_KEY = ["program_id", "run_start"]
 
@@ -216,18 +217,12 @@ def enriched_calls(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def hot_runs(calls: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Runs with at least ``hot_rows`` calls: salted in every per-run join."""
-    return hot_keys(calls.select(*RUN_KEY), RUN_KEY, hot_rows)
-
-
 def first_seq_per_run(calls: DataFrame) -> DataFrame:
     """Lowest seq of each run (partially aggregated)."""
     return calls.groupBy(*RUN_KEY).agg(F.min("seq").alias("first_seq"))
 
 
-def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS,
-                hot: DataFrame | None = None) -> DataFrame:
+def detail_rows(calls: DataFrame, first_seqs: DataFrame | None) -> DataFrame:
     """One detail row per enriched call.
 
     A call whose seq is its run's first (per ``first_seqs``) stores the run
@@ -237,7 +232,7 @@ def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int =
     if first_seqs is None:
         with_first = calls.withColumn("first_seq", F.lit(None).cast("bigint"))
     else:
-        with_first = join_dimension(calls, first_seqs, RUN_KEY, "left", hot_rows, hot=hot)
+        with_first = join_dimension(calls, first_seqs, RUN_KEY, "left")
     elapsed = F.when(F.col("seq") == F.col("first_seq"), F.col("run_elapsed")).otherwise(
         F.col("step_elapsed")
     )
@@ -259,10 +254,10 @@ def detail_rows(calls: DataFrame, first_seqs: DataFrame | None, hot_rows: int =
     )
 
 
-def step_detail(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def step_detail(events: DataFrame) -> DataFrame:
     """Detail rows of all valid calls of a batch of new runs."""
     calls = enriched_calls(events)
-    return detail_rows(calls, first_seq_per_run(calls), hot_rows, hot_runs(calls, hot_rows))
+    return detail_rows(calls, first_seq_per_run(calls))
 
 
 # --------------------------------------------------------------------------
@@ -348,17 +343,14 @@ def batch_summary(events: DataFrame) -> DataFrame:
     return summary_from_rollup(run_rollup(enriched_calls(events)))
 
 
-def unapplied_calls(
-    calls: DataFrame, stored: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def unapplied_calls(calls: DataFrame, stored: DataFrame) -> DataFrame:
     """Enriched calls not yet reflected in the stored summary.
 
     Adds ``stored_last_seq`` (NULL for runs not stored) and drops calls at or
     below it, which the stored summary already counts.
     """
     marks = stored.select(*RUN_KEY, F.col("last_seq").alias("stored_last_seq"))
-    tagged = join_dimension(calls, marks, RUN_KEY, "left", hot_rows, hot=hot)
+    tagged = join_dimension(calls, marks, RUN_KEY, "left")
     return tagged.filter(
         F.col("stored_last_seq").isNull() | (F.col("seq") > F.col("stored_last_seq"))
     )
@@ -394,7 +386,7 @@ def _pick(joined_cols: dict[str, Column], updated: dict[str, Column],
     return out
 
 
-def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def merge_summary(stored: DataFrame, calls: DataFrame) -> DataFrame:
     """Apply enriched calls to a stored summary (insert new runs, update others).
 
     Calls at or below a stored run's ``last_seq`` are ignored.  A stored run
@@ -404,7 +396,7 @@ def merge_summary(stored: DataFrame, calls: DataFrame, hot_rows: int = DEFAULT_H
     exactly as a new batch.  Stored runs without calls pass through unchanged.
     One full outer join by run and one projection; no branches.
     """
-    return merge_unapplied(stored, unapplied_calls(calls, stored, hot_rows))
+    return merge_unapplied(stored, unapplied_calls(calls, stored))
 
 
 def merge_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
@@ -436,22 +428,21 @@ def merge_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) ->
     return joined.select(*cols)
 
 
-def incremental_merge(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def incremental_merge(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The whole updated summary after applying ``events`` to ``stored``."""
-    return merge_summary(stored, enriched_calls(events), hot_rows)
+    return merge_summary(stored, enriched_calls(events))
 
 
-def applied_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def applied_detail(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Detail rows of the calls a merge applies.
 
     The first-call rule holds only for runs not stored: a call of a stored
     run is never its run's first.
     """
     calls = enriched_calls(events)
-    hot = hot_runs(calls, hot_rows)
-    fresh = unapplied_calls(calls, stored, hot_rows, hot)
+    fresh = unapplied_calls(calls, stored)
     firsts = first_seq_per_run(fresh.filter(F.col("stored_last_seq").isNull()))
-    return detail_rows(fresh.drop("stored_last_seq"), firsts, hot_rows, hot)
+    return detail_rows(fresh.drop("stored_last_seq"), firsts)
 
 
 def summary_as_of(stored: DataFrame, events: DataFrame, instant: Column) -> DataFrame:
@@ -464,7 +455,7 @@ def summary_as_of(stored: DataFrame, events: DataFrame, instant: Column) -> Data
 # --------------------------------------------------------------------------
 
 
-def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def buffered_flush(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Additive bulk merge of buffered calls; every flushed run ends finished.
 
     Per run the flushed calls sum their counts and take the maximum (in
@@ -473,7 +464,7 @@ def buffered_flush(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT
     status and ``last_seq`` from the flush, keeping its step number,
     descriptors, base date and round.
     """
-    return flush_unapplied(stored, unapplied_calls(enriched_calls(events), stored, hot_rows))
+    return flush_unapplied(stored, unapplied_calls(enriched_calls(events), stored))
 
 
 def flush_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
@@ -502,14 +493,12 @@ def flush_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) ->
     return joined.select(*cols)
 
 
-def flush_detail(stored: DataFrame, events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def flush_detail(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Detail rows of flushed calls; the count is the sum of the routed counts."""
     calls = enriched_calls(events)
-    hot = hot_runs(calls, hot_rows)
-    fresh = unapplied_calls(calls, stored, hot_rows, hot)
+    fresh = unapplied_calls(calls, stored)
     firsts = first_seq_per_run(fresh.filter(F.col("stored_last_seq").isNull()))
-    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed_total()), firsts,
-                       hot_rows, hot)
+    return detail_rows(fresh.drop("stored_last_seq").withColumn("rows", routed_total()), firsts)
 
 
 def routed_total() -> Column:
@@ -522,7 +511,7 @@ def routed_total() -> Column:
 # --------------------------------------------------------------------------
 
 
-def staged_runs(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def staged_runs(events: DataFrame) -> DataFrame:
     """Each run as an ``open`` or ``closed`` summary row.
 
     A call closes its run if its step is 998 or more or it failed; the first
@@ -532,36 +521,34 @@ def staged_runs(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
     retried step replaces its earlier attempt.  A closed run adds the closing
     call's counts and takes its step, end, elapsed time and status.
     """
-    calls = enriched_calls(events).withColumn(
-        "closes", _closing(F.col("step_no_num")) | (F.col("result_code") == "99")
-    )
-    close_at = calls.groupBy(*RUN_KEY).agg(
-        F.min(F.when(F.col("closes"), F.col("seq"))).alias("close_seq")
-    )
-    hot = hot_runs(calls, hot_rows)
-    calls = join_dimension(calls, close_at, RUN_KEY, "inner", hot_rows, hot=hot)
-    before = calls.filter(F.col("close_seq").isNull() | (F.col("seq") < F.col("close_seq")))
-    p_fields = ["seq", "step_no_num", "area", "subject", "load_type", "schema_name", "table_name",
-                "base_date", "round", "step_no", "step_end", "run_elapsed"]
-    p_rows = before.groupBy(*RUN_KEY).agg(F.max_by(F.struct(*p_fields), F.col("seq")).alias("p"))
-    with_p = join_dimension(
-        before.select(*RUN_KEY, "seq", "step_no_num", *COUNT_COLUMNS), p_rows, RUN_KEY, "inner",
-        hot_rows, hot=hot,
-    )
-    counted = with_p.filter(
-        (F.col("seq") == F.col("p.seq"))
-        | ((F.col("seq") < F.col("p.seq")) & (F.col("step_no_num") < F.col("p.step_no_num")))
-    )
-    open_counts = counted.groupBy(*RUN_KEY).agg(*[F.sum(c).alias(f"o_{c}") for c in COUNT_COLUMNS])
+    # Parsed once: the first close and the calls before it both need them.
+    calls = checkpointed(enriched_calls(events).select(
+        *RUN_KEY, "seq", "step_no_num", "area", "subject", "load_type", "schema_name", "table_name", "base_date",
+        "round", "step_no", "step_end", "run_elapsed", "result_code", "error_no", "error_msg", *COUNT_COLUMNS,
+    ))
     close_fields = ["area", "subject", "load_type", "schema_name", "table_name", "base_date", "round",
                     "step_no", "step_end", "run_elapsed", "result_code", "error_no", "error_msg",
                     *COUNT_COLUMNS]
-    closing = calls.filter(F.col("seq") == F.col("close_seq")).select(
-        *RUN_KEY, F.struct(*close_fields).alias("c"), F.col("seq").alias("c_seq")
+    close_seq = F.when(_closing(F.col("step_no_num")) | (F.col("result_code") == "99"), F.col("seq"))
+    closes = calls.groupBy(*RUN_KEY).agg(
+        F.min(close_seq).alias("close_seq"), F.min_by(F.struct(*close_fields), close_seq).alias("c")
+    )
+    before = join_dimension(calls, closes.select(*RUN_KEY, "close_seq"), RUN_KEY).filter(
+        F.col("close_seq").isNull() | (F.col("seq") < F.col("close_seq"))
+    )
+    # P is the run's last call before the close, so all others there are
+    # earlier: the steps below P's own can be summed before P is known.
+    p_fields = ["seq", "step_no_num", "area", "subject", "load_type", "schema_name", "table_name",
+                "base_date", "round", "step_no", "step_end", "run_elapsed", *COUNT_COLUMNS]
+    steps = before.groupBy(*RUN_KEY, "step_no_num").agg(
+        F.max_by(F.struct(*p_fields), "seq").alias("last"), *[F.sum(c).alias(c) for c in COUNT_COLUMNS]
     )
-    runs = close_at.join(p_rows, RUN_KEY, "left").join(open_counts, RUN_KEY, "left").join(
-        closing, RUN_KEY, "left"
+    p_rows = steps.groupBy(*RUN_KEY).agg(F.max_by("last", "last.seq").alias("p"))
+    earlier = steps.drop("last").join(p_rows.select(*RUN_KEY, F.col("p.step_no_num").alias("p_step")), RUN_KEY)
+    earlier = earlier.filter("step_no_num < p_step").groupBy(*RUN_KEY).agg(
+        *[F.sum(c).alias(f"e_{c}") for c in COUNT_COLUMNS]
     )
+    runs = closes.join(p_rows, RUN_KEY, "left").join(earlier, RUN_KEY, "left")
     has_p = F.col("p").isNotNull()
     is_closed = F.col("close_seq").isNotNull()
 
@@ -569,7 +556,8 @@ def staged_runs(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
         return F.when(has_p, F.col(f"p.{name}")).otherwise(F.col(f"c.{name}"))
 
     def count(name: str) -> Column:
-        open_part = F.coalesce(F.col(f"o_{name}"), F.lit(0).cast("bigint"))
+        zero = F.lit(0).cast("bigint")
+        open_part = F.coalesce(F.col(f"p.{name}"), zero) + F.coalesce(F.col(f"e_{name}"), zero)
         return F.when(is_closed, open_part + F.col(f"c.{name}")).otherwise(open_part)
 
     def last(open_col: Column, close_col: Column) -> Column:
@@ -590,7 +578,7 @@ def staged_runs(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFram
         last(F.lit("N"), F.lit("Y")).alias("finished"),
         last(F.lit("0"), F.col("c.error_no")).alias("error_no"),
         last(F.lit(" "), F.col("c.error_msg")).alias("error_msg"),
-        last(F.col("p.seq"), F.col("c_seq")).alias("last_seq"),
+        last(F.col("p.seq"), F.col("close_seq")).alias("last_seq"),
         F.to_date("run_start").alias("run_date"),
     )
 

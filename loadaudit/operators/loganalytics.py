@@ -16,7 +16,7 @@ from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import seconds_between
 from loadaudit.operators.joblog import RUN_KEY
 from loadaudit.operators.ranking import group_row_number, group_running_sum
-from loadaudit.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_dimension
+from loadaudit.operators.skew import join_dimension
 
 
 def program_classes(events: DataFrame) -> DataFrame:
@@ -315,7 +315,7 @@ def rerun_rounds(summary: DataFrame) -> DataFrame:
 
 
 def rowcount_outliers(
-    calls: DataFrame, min_calls: int = 20, k: float = 5.0, hot_rows: int = DEFAULT_HOT_ROWS
+    calls: DataFrame, min_calls: int = 20, k: float = 5.0
 ) -> DataFrame:
     """Calls whose row count is far from the program step's median.
 
@@ -327,12 +327,11 @@ def rowcount_outliers(
     med = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("cnt", 0.5).alias("median")
     ).filter(F.col("n") >= min_calls)
-    hot = hot_keys(base.select(*keys), keys, hot_rows)
-    dev = join_dimension(base, med, keys, "inner", hot_rows, hot=hot).withColumn(
+    dev = join_dimension(base, med, keys).withColumn(
         "absdev", F.abs(F.col("cnt") - F.col("median"))
     )
     mad = dev.groupBy(*keys).agg(F.percentile("absdev", 0.5).alias("mad"))
-    flagged = join_dimension(dev, mad, keys, "inner", hot_rows, hot=hot)
+    flagged = join_dimension(dev, mad, keys)
     return flagged.filter(
         F.col("absdev") > k * F.greatest(F.col("mad"), F.lit(1.0))
     ).select(

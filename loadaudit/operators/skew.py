@@ -1,13 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a key holding a third
-of the facts makes one task do a third of the work.  ``join_dimension`` is a
-salted join: a partially aggregated count finds the hot keys (at most
-``total / hot_rows`` of them, so that set has a proven size bound and is
-broadcast), fact rows of hot keys get a salt from a hash of their content,
-and the dimension rows of hot keys are repeated once per salt.  The join on
-(key, salt) then spreads a hot key over ``salts`` tasks; cold keys keep salt
-0 and join as usual.  The facts are joined once, with no union of branches.
+of the facts makes one task do a third of the work.  ``join_dimension`` deals
+the fact rows of every key over ``salts`` buckets by a hash of their content and
+repeats each dimension row once per bucket.  All keys are treated alike, so
+the facts are read once and nothing has to be counted first; the price is a
+dimension side ``salts`` times as long, which is why it should be narrow.
 """
 
 from __future__ import annotations
@@ -17,51 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many fact rows is salted.  At 10 billion facts at
-# most 5,000 keys can reach it.
-DEFAULT_HOT_ROWS = 2_000_000
-# Buckets a hot key's fact rows are spread over.
-DEFAULT_SALTS = 64
-
-
-def hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys of ``facts`` that occur at least ``hot_rows`` times."""
-    return (
-        facts.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= hot_rows)
-        .select(*keys)
-    )
+# Buckets that the fact rows of a key are spread over.
+DEFAULT_SALTS = 16
 
 
 def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    salts: int = DEFAULT_SALTS,
-    hot: DataFrame | None = None,
+    facts: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """Join ``facts`` to ``dim`` (unique on ``keys``), salting hot keys.
+    """Join ``facts`` to ``dim``; the result equals ``facts.join(dim, keys, how)``.
 
-    ``how`` is ``inner`` or ``left``.  The result equals
-    ``facts.join(dim, keys, how)``.  ``hot`` is a precomputed set of hot keys
-    (``hot_keys``); pass the same one to several joins over facts derived
-    from one source, so the count runs once and its broadcast is reused.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  Fact rows
+    that are equal in all columns share a bucket: count such rows before the
+    join where there may be many.
     """
-    keys = list(keys)
-    if hot is None:
-        hot = hot_keys(facts.select(*keys), keys, hot_rows)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    content_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
-    salted_facts = facts.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(content_hash, F.lit(salts))).otherwise(F.lit(0))
-    ).drop("_hot")
-    salted_dim = dim.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("_hot")
-    return salted_facts.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
+    dealt = facts.withColumn("_salt", F.pmod(content, F.lit(salts)).cast("int"))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -44,9 +44,14 @@ def billing_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_customer_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with the most unpaid eligible installment lines."""
-    return B.customer_topk(B.eligible_lines(*_inputs(spark, folder)), 20)
+    return B.customer_topk(*_inputs(spark, folder), 20)
 
 
 def billing_installment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible lines by plan length: lines, groups and share paid."""
-    return B.installment_mix(B.eligible_lines(*_inputs(spark, folder)))
+    return B.installment_mix(*_inputs(spark, folder))
+
+
+def billing_hold_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Held billing groups per hold code and age of their oldest due line."""
+    return B.hold_aging(*_inputs(spark, folder))

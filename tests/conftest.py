@@ -50,6 +50,14 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def duck_frames(frames, sql: str):
+    """Run ``sql`` in DuckDB over DataFrames by name."""
+    con = duckdb.connect()
+    for name, df in frames.items():
+        con.register(name, df.toArrow())
+    return con.execute(sql).fetchall()
+
+
 def norm(v):
     if v is None:
         return None

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import bag, duck
+from conftest import bag, duck, duck_frames
 
 from loadaudit.operators import billing as B
 from loadaudit.plans import billing as plans
@@ -53,11 +53,15 @@ def test_repeated_credit_rows_change_nothing(spark):
     )
 
 
-def test_salted_join_equals_plain(spark, sf001):
+def test_one_group_with_a_third_of_all_lines(spark, sf001):
     lines, headers, credit = plans._inputs(spark, sf001)
-    salted = B.billing_status(lines, headers, credit, hot_rows=50)
-    plain = B.billing_status(lines, headers, credit)
-    assert bag(salted.collect()) == bag(plain.collect())
+    key = lines.join(headers, "bill_no", "left_semi").filter("deleted = 0 AND detail_code = '00'").first()
+    one = lines.filter((lines.bill_no == key.bill_no) & (lines.product_code == key.product_code)
+                       & (lines.mgmt_no == key.mgmt_no) & (lines.detail_code == "00") & (lines.deleted == 0))
+    many = one.crossJoin(spark.range(lines.count() // 2 // one.count() + 1).select()).select(lines.columns)
+    tables = {"bill_lines": lines.unionByName(many), "bill_headers": headers, "credit_lines": credit}
+    want = duck_frames(tables, (PLANS / "billing_status.sql").read_text())
+    assert bag(B.billing_status(*tables.values()).collect()) == bag(want)
 
 
 def test_matches_duckdb(spark, sf001):
@@ -69,5 +73,35 @@ def test_matches_duckdb(spark, sf001):
 def test_orphans_and_eligible_partition_live_lines(spark, sf001):
     lines, headers, credit = plans._inputs(spark, sf001)
     orphan = B.orphan_lines(lines, headers, credit).agg({"lines": "sum"}).first()[0]
-    eligible = B.eligible_lines(lines, headers, credit).count()
+    eligible = B.installment_mix(lines, headers, credit).agg({"lines": "sum"}).first()[0]
     assert orphan + eligible == B.live_lines(lines).count()
+
+
+def test_hold_aging(spark, sf001):
+    got = {(r.hold_code, r.days_past): (r.groups, r.bills) for r in B.hold_aging(*_inputs(spark)).collect()}
+    # Oldest due lines are of 15 January, the header's last payment date is 28 February.
+    assert got == {("A", 44): (2, 1), ("B", 44): (1, 1)}
+    per_code = {r.hold_code: r.groups for r in plans.billing_hold_report(spark, sf001).collect()}
+    aged = plans.billing_hold_aging(spark, sf001).groupBy("hold_code").sum("groups").collect()
+    assert {r[0]: r[1] for r in aged} == {c: n for c, n in per_code.items() if c not in ("Z", None)}
+
+
+def test_reports_match_plain_sql(spark, sf001):
+    eligible = """WITH e AS (SELECT l.* FROM bill_lines l WHERE deleted = 0 AND detail_code = '00'
+        AND EXISTS (SELECT 1 FROM bill_headers h WHERE h.bill_no = l.bill_no)
+        AND EXISTS (SELECT 1 FROM credit_lines c WHERE c.bill_no = l.bill_no AND c.product_code = l.product_code
+          AND c.mgmt_no = l.mgmt_no AND c.detail_code = '00' AND c.deleted = 0 AND c.bill_code = '00')) """
+    assert bag(plans.billing_installment_mix(spark, sf001).collect()) == bag(duck(sf001, eligible + """
+        SELECT months, count(*), count(DISTINCT (bill_no, product_code, mgmt_no)), count(*) FILTER (paid = 1),
+               count(*) FILTER (paid = 1) / count(*) FROM e GROUP BY months"""))
+    assert bag(plans.billing_customer_topk(spark, sf001).collect()) == bag(duck(sf001, eligible + """
+        SELECT row_number() OVER (ORDER BY n DESC, customer_no), * FROM (
+          SELECT customer_no, count(*) AS n, count(DISTINCT bill_no) FROM e
+          WHERE customer_no IS NOT NULL AND paid = 0 GROUP BY customer_no) ORDER BY n DESC, customer_no LIMIT 20"""))
+    status = f"WITH s AS ({(PLANS / 'billing_status.sql').read_text()}) "
+    assert bag(plans.billing_hold_report(spark, sf001).collect()) == bag(duck(sf001, status + """
+        SELECT hold_code, count(*), count(DISTINCT bill_no), count(DISTINCT customer_no) FROM s GROUP BY hold_code"""))
+    assert bag(plans.billing_product_summary(spark, sf001).collect()) == bag(duck(sf001, status + """
+        SELECT product_code, count(*), count(DISTINCT bill_no), count(*) FILTER (paid_off = 1),
+               count(*) FILTER (hold_code <> 'Z'), count(*) FILTER (last_installment = 0), avg(last_installment)
+        FROM s GROUP BY product_code"""))
