@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.functions.sqltext import register_width_functions
 from loadaudit.functions.textwidth import byte_slice, byte_width
 
 
@@ -33,3 +34,17 @@ def width_violations(df: DataFrame, keys: list[str], declared: dict[str, int]) -
     return cells.select(*keys, "cell.column_name", "cell.width", "cell.declared").filter(
         F.col("width") > F.col("declared")
     )
+
+
+def cut_to_widths(df: DataFrame, declared: dict[str, int]) -> DataFrame:
+    """``df`` with every wider text cut to its declared width, and the names of the columns cut.
+
+    ``cut_columns`` is sorted.  No character is split; NULL, '' and spaces stay as they are.
+    Uses the SQL width functions, which it registers in the session.
+    """
+    register_width_functions(df.sparkSession)
+    wider = {c: F.coalesce(F.expr(f"byte_length_euckr(`{c}`) > {w}"), F.lit(False)) for c, w in declared.items()}
+    cut = F.array_compact(F.array(*[F.when(wider[c], F.lit(c)) for c in sorted(declared)]))
+    values = [F.when(wider[c], F.expr(f"substrb_euckr(`{c}`, 1, {declared[c]})")).otherwise(F.col(c)).alias(c)
+              if c in declared else F.col(c) for c in df.columns]
+    return df.select(*values, cut.alias("cut_columns"))

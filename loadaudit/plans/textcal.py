@@ -45,6 +45,11 @@ def text_width_violations(spark: SparkSession, folder: str) -> DataFrame:
     return W.width_violations(current_summary(spark, folder), L.RUN_KEY, DECLARED_WIDTHS)
 
 
+def log_legacy_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The current summary with its texts cut to the declared widths, for loading into the legacy database."""
+    return W.cut_to_widths(current_summary(spark, folder), DECLARED_WIDTHS)
+
+
 def _base_dates(spark: SparkSession, folder: str) -> DataFrame:
     calls = L.valid_calls(read_table(spark, folder, "step_events"))
     return calls.select("base_date").filter(F.col("base_date").isNotNull()).distinct()
