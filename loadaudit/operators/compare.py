@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,6 +56,31 @@ def keyed_diff(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.filter((F.col("status") != "changed") | (F.size("changed_columns") > 0))
 
 
+def reconcile_partitions(old: DataFrame, new: DataFrame, partition: str, sums: Sequence[str],
+                         distincts: Sequence[str]) -> DataFrame:
+    """Rows, sums and distinct counts of both tables for every value of ``partition``.
+
+    NULL is a partition of its own.  A side without rows has 0 rows, NULL sums
+    and 0 distinct values.  ``differences`` names the figures that differ
+    between the sides, sorted, NULL equal to NULL.
+    """
+    used = list(dict.fromkeys([*sums, *distincts]))
+    sides = old.select(partition, *used, F.lit("old").alias("_side")).unionByName(
+        new.select(partition, *used, F.lit("new").alias("_side")))
+    figures = {"rows": F.count(F.lit(1)), **{f"sum_{c}": F.sum(c) for c in sums},
+               **{f"distinct_{c}": F.count_distinct(c) for c in distincts}}
+    per_side = sides.groupBy(partition, "_side").agg(*[f.alias(n) for n, f in figures.items()])
+
+    def of(side: str, name: str) -> Column:
+        # At most one row per partition and side, so the maximum is its value.
+        value = F.max(F.when(F.col("_side") == side, F.col(name)))
+        return value if name.startswith("sum_") else F.coalesce(value, F.lit(0).cast("bigint"))
+
+    both = per_side.groupBy(partition).agg(*[of(s, n).alias(f"{s}_{n}") for s in ("old", "new") for n in figures])
+    differs = [F.when(~F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}")), F.lit(n)) for n in sorted(figures)]
+    return both.withColumn("differences", F.array_compact(F.array(*differs)))
+
+
 def spot_check(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in a fixed order, each with the table's row count."""
     total = df.count()

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.functions.text import norm_name
+from loadaudit.functions.text import norm_name, trim_ws
+from loadaudit.functions.timefmt import seconds_between
 from loadaudit.sources.storage import checkpointed
 
 JOB_KEY = ["application", "job_group", "job_name"]
@@ -170,13 +171,98 @@ def dependency_cycles(jobs: DataFrame, edges: DataFrame) -> DataFrame:
                            F.col("size").cast("bigint").alias("size")).distinct()
 
 
+def _values(attrs: DataFrame, attribute: str) -> DataFrame:
+    return attrs.filter((norm_name(F.col("attribute")) == attribute) & F.col("value").isNotNull())
+
+
+def _command_token(attrs: DataFrame, index: int, name: str) -> DataFrame:
+    tokens = F.split(F.trim(F.regexp_replace(F.col("value"), "\\s+", " ")), " ")
+    found = _values(attrs, "CMDLINE").select("job_name", F.get(tokens, index).alias(name))
+    return found.filter(F.col(name).isNotNull()).distinct()
+
+
 def program_links(attrs: DataFrame) -> DataFrame:
     """(job_name, program): the third whitespace token of each command line."""
-    cmd = attrs.filter((norm_name(F.col("attribute")) == "CMDLINE") & F.col("value").isNotNull())
-    tokens = F.split(F.trim(F.regexp_replace(F.col("value"), "\\s+", " ")), " ")
-    return cmd.select("job_name", F.get(tokens, 2).alias("program")).filter(
-        F.col("program").isNotNull()
-    ).distinct()
+    return _command_token(attrs, 2, "program")
+
+
+def table_lineage(attrs: DataFrame) -> DataFrame:
+    """Which table feeds which through which job, and whether the job waits for the source's writers.
+
+    A command line names its target fifth (shell, script, program, date,
+    target); a description names a source in its first brackets.  ``writers``
+    counts the other jobs with the source as target, ``awaited_writers`` those
+    of them that are direct predecessors.
+    """
+    targets = _command_token(attrs, 4, "target_table")
+    bracketed = trim_ws(F.regexp_extract("value", r"^[^\[]*\[([^\]]*)\]", 1))
+    sources = _values(attrs, "DESCRIPTION").select("job_name", bracketed.alias("source_table")).filter(
+        "source_table <> ''").distinct()
+    edges = dependency_edges(attrs)[1].filter("job <> pred")
+    written = targets.select(F.col("job_name").alias("pred"), F.col("target_table").alias("source_table"))
+    writers = written.groupBy("source_table").agg(F.count(F.lit(1)).alias("all_writers"))
+    awaited = edges.join(written, "pred").groupBy(F.col("job").alias("job_name"), "source_table").agg(
+        F.count(F.lit(1)).alias("awaited"))
+    itself = written.select(F.col("pred").alias("job_name"), "source_table", F.lit(1).alias("itself"))
+    counted = (sources.join(writers, "source_table", "left").join(awaited, ["job_name", "source_table"], "left")
+               .join(itself, ["job_name", "source_table"], "left").fillna(0, ["all_writers", "awaited", "itself"]))
+    return counted.join(targets, "job_name").select(
+        "source_table", "target_table", "job_name", (F.col("all_writers") - F.col("itself")).alias("writers"),
+        F.col("awaited").alias("awaited_writers"))
+
+
+def release_seconds(attrs: DataFrame) -> DataFrame:
+    """(job_name, release): the latest valid ``TIMEFROM`` (HHmm) in seconds after midnight."""
+    t = trim_ws(F.col("value"))
+    seconds = F.substring(t, 1, 2).try_cast("bigint") * 3600 + F.substring(t, 3, 2).try_cast("bigint") * 60
+    valid = _values(attrs, "TIMEFROM").filter(t.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"))
+    return valid.groupBy("job_name").agg(F.max(seconds).alias("release"))
+
+
+def usual_run_seconds(links: DataFrame, summary: DataFrame) -> DataFrame:
+    """(job_name, run_seconds): the mean run times of the job's programs, each rounded down, added up."""
+    seconds = seconds_between(F.col("run_start"), F.col("run_end"))
+    per_program = summary.filter("finished = 'Y' AND run_end >= run_start").groupBy(
+        F.col("program_id").alias("program")).agg(F.sum(seconds).alias("s"), F.count(F.lit(1)).alias("n"))
+    return links.join(per_program, "program").groupBy("job_name").agg(F.sum(F.expr("s div n")).alias("run_seconds"))
+
+
+def batch_forecast(jobs: DataFrame, edges: DataFrame, release: DataFrame, run_seconds: DataFrame) -> DataFrame:
+    """When each job can start and end, in seconds after the batch day's midnight.
+
+    A job starts at its release or when its last predecessor ends, whichever
+    is later; ``waits_for`` names that predecessor if it ends after the
+    release.  Jobs on or behind a cycle never start.  Each round settles the
+    jobs whose predecessors are all settled.
+    """
+    edges = checkpointed(edges)
+    preds = edges.groupBy(F.col("job").alias("job_name")).agg(F.count(F.lit(1)).alias("open"))
+    base = checkpointed(jobs.join(preds, "job_name", "left").join(release, "job_name", "left").join(
+        run_seconds, "job_name", "left").fillna(0, ["open", "release", "run_seconds"]))
+    # The predecessor that ends last, the smallest name of those that tie, is the smallest of these.
+    last = F.struct((-F.col("end_second")).alias("minus_end"), F.col("pred"))
+    none = F.lit(None).cast("struct<minus_end: bigint, pred: string>")
+
+    def settle(ready: DataFrame) -> DataFrame:
+        waits = F.coalesce(-F.col("last.minus_end") > F.col("release"), F.lit(False))
+        start = F.when(waits, -F.col("last.minus_end")).otherwise(F.col("release"))
+        return ready.select("job_name", start.alias("start_second"), (start + F.col("run_seconds")).alias("end_second"),
+                            F.when(waits, F.col("last.pred")).alias("waits_for"))
+
+    waiting = base.withColumn("last", none)
+    fresh, waiting = settle(waiting.filter("open = 0")), waiting.filter("open > 0")
+    settled, rounds = fresh, 0
+    while not fresh.isEmpty():
+        done = edges.join(fresh.select(F.col("job_name").alias("pred"), "end_second"), "pred").groupBy(
+            F.col("job").alias("job_name")).agg(F.count(F.lit(1)).alias("n"), F.min(last).alias("found"))
+        stepped = checkpointed(waiting.join(done, "job_name", "left").select(
+            "job_name", (F.col("open") - F.coalesce("n", F.lit(0))).alias("open"), "release", "run_seconds",
+            F.least("last", "found").alias("last")))
+        fresh, waiting = settle(stepped.filter("open = 0")), stepped.filter("open > 0")
+        settled, rounds = settled.unionByName(fresh), rounds + 1
+        if rounds % LEVELS_PER_CHECKPOINT == 0:
+            settled = checkpointed(settled)
+    return base.select("job_name", "run_seconds").join(settled, "job_name", "left")
 
 
 def program_status(links: DataFrame, summary: DataFrame) -> DataFrame:

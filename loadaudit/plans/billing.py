@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.operators import billing as B
+from loadaudit.sources.storage import checkpointed
 from loadaudit.sources.tables import read_table
 
 
@@ -22,6 +23,19 @@ def billing_status(spark: SparkSession, folder: str) -> DataFrame:
     return B.billing_status(*_inputs(spark, folder))
 
 
+def refresh_status(spark: SparkSession, stored: DataFrame, new_lines: DataFrame, lines: DataFrame,
+                   headers: DataFrame, credit: DataFrame, path: str) -> DataFrame:
+    """Write the rollup ``stored``, brought up to date with ``new_lines``, to ``path``; return the changed groups.
+
+    ``lines`` holds all lines, the new ones included.  Only groups with new
+    lines are rolled up again; the others are carried over as they are.
+    """
+    refreshed = checkpointed(B.refreshed_groups(new_lines, lines, headers, credit))
+    carried = stored.join(refreshed, list(B.GROUP_KEYS), "left_anti")
+    carried.unionByName(refreshed).write.parquet(path)
+    return B.status_changes(stored, refreshed)
+
+
 def billing_paidoff_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which paid-off rule decided each billing group."""
     return B.paid_off_rules(*_inputs(spark, folder))

@@ -39,6 +39,19 @@ def jobdef_program_status(spark: SparkSession, folder: str) -> DataFrame:
     return J.program_status(J.program_links(_attrs(spark, folder)), current_summary(spark, folder))
 
 
+def jobdef_table_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which table feeds which through which job, and whether the job waits for the source's writers."""
+    return J.table_lineage(_attrs(spark, folder))
+
+
+def jobdef_batch_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each job can start and end, and the predecessor that delays it."""
+    attrs = _attrs(spark, folder)
+    jobs, edges = J.dependency_edges(attrs)
+    run_seconds = J.usual_run_seconds(J.program_links(attrs), current_summary(spark, folder))
+    return J.batch_forecast(jobs, edges, J.release_seconds(attrs), run_seconds)
+
+
 def jobdef_attribute_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs with incomplete, unknown, irregular or duplicated definition rows."""
     return J.attribute_anomalies(_attrs(spark, folder))

@@ -105,3 +105,18 @@ def test_reports_match_plain_sql(spark, sf001):
         SELECT product_code, count(*), count(DISTINCT bill_no), count(*) FILTER (paid_off = 1),
                count(*) FILTER (hold_code <> 'Z'), count(*) FILTER (last_installment = 0), avg(last_installment)
         FROM s GROUP BY product_code"""))
+
+
+def test_refresh_equals_a_full_rollup(spark, sf001, scratch):
+    lines, headers, credit = plans._inputs(spark, sf001)
+    new = lines.filter("pay_date >= '2026-03-01'")
+    before = B.billing_status(lines.filter("pay_date < '2026-03-01' OR pay_date IS NULL"), headers, credit)
+    changes = plans.refresh_status(spark, before, new, lines, headers, credit, f"{scratch}/refreshed").collect()
+    want, old = B.billing_status(lines, headers, credit).collect(), {tuple(r)[:3]: tuple(r) for r in before.collect()}
+    assert bag(spark.read.parquet(f"{scratch}/refreshed").collect()) == bag(want)
+    moved = {tuple(r)[:3]: tuple(r) for r in want if old.get(tuple(r)[:3]) != tuple(r)}
+    assert {tuple(r)[:3]: (*tuple(r)[:3], *tuple(r)[4:9]) for r in changes} == moved and len(changes) == len(moved)
+    assert all((r.change == "new") == (tuple(r)[:3] not in old) for r in changes)
+    assert all(tuple(r)[9:] == old[tuple(r)[:3]][5:] for r in changes if r.change == "changed")
+    none = plans.refresh_status(spark, before, new.limit(0), lines, headers, credit, f"{scratch}/same")
+    assert none.isEmpty() and bag(spark.read.parquet(f"{scratch}/same").collect()) == bag(before.collect())
