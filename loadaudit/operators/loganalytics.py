@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from loadaudit.functions.classify import classify_program, split_target
 from loadaudit.functions.timefmt import seconds_between
 from loadaudit.operators.joblog import RUN_KEY
-from loadaudit.operators.ranking import group_row_number, group_running_sum
+from loadaudit.operators.ranking import group_median, group_row_number, group_running_sum
 from loadaudit.operators.skew import join_dimension
+from loadaudit.sources.storage import checkpointed
 
 
 def program_classes(events: DataFrame) -> DataFrame:
@@ -227,30 +228,24 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     """Per wall-clock hour: runs active, runs started, and the peak overlap.
 
     A run is active over [run_start, run_end]; a missing or earlier end makes
-    it active at its start only.  The sweep works on start and end events:
-    per-hour counts give the runs active at each hour's start (a cumulative
-    sum over the hour dimension, which the calendar bounds), and a running
-    sum over each hour's events, range-partitioned so a busy hour spreads
-    over many tasks, gives the peak inside it.
+    it active at its start only.  Starts and ends are first counted per
+    instant, so a batch of runs started at once is one row.  Per-hour counts
+    give the runs active at each hour's start (a cumulative sum over the hour
+    dimension, which the calendar bounds), and a running sum over each hour's
+    instants gives the peak inside it.
     """
     ends = F.when(
         F.col("run_end").isNotNull() & (F.col("run_end") >= F.col("run_start")), F.col("run_end")
     ).otherwise(F.col("run_start"))
-    runs = summary.select(F.col("run_start").alias("s"), ends.alias("e"))
-    # kind 0 = start (counted before ends at the same instant), 1 = end.
-    events = runs.select(F.col("s").alias("t"), F.lit(0).alias("kind")).unionByName(
-        runs.select(F.col("e").alias("t"), F.lit(1).alias("kind"))
-    ).withColumn("hour", _hour_start(F.col("t")))
-
-    per_hour = events.groupBy("hour").agg(
-        F.count_if(F.col("kind") == 0).alias("starts"),
-        F.count_if(F.col("kind") == 1).alias("ends"),
-    )
-    bounds = runs.agg(
-        _hour_start(F.min("s")).alias("lo"),
-        _hour_start(F.max("e")).alias("hi"),
-    )
-    hours = bounds.select(
+    events = summary.select(F.explode(F.array(
+        F.struct(F.col("run_start").alias("t"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(ends.alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )).alias("event")).select("event.*")
+    instants = checkpointed(events.groupBy("t").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+                            .withColumn("hour", _hour_start(F.col("t"))))
+
+    per_hour = instants.groupBy("hour").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    hours = instants.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
     )
     w_all = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -261,14 +256,9 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     # Active at the hour's first instant: started before it, not ended before it.
     cal = cal.withColumn("at_open", F.col("starts_before") - F.col("ends_before"))
 
-    # Running count inside each hour, ordered by instant with starts first.  A
-    # batch window can put a large share of all runs in one hour, so the sum
-    # is range-partitioned rather than a window over the whole hour.
-    swept = group_running_sum(
-        events, ["hour"], [F.col("t").asc(), F.col("kind").asc()],
-        F.when(F.col("kind") == 0, 1).otherwise(-1), "running",
-    )
-    inner_peak = swept.filter(F.col("kind") == 0).groupBy("hour").agg(F.max("running").alias("inner"))
+    # Starts at an instant count before its ends.
+    swept = group_running_sum(instants, ["hour"], [F.col("t").asc()], F.col("starts") - F.col("ends"), "running")
+    inner_peak = swept.filter("starts > 0").groupBy("hour").agg(F.max(F.col("running") + F.col("ends")).alias("inner"))
     out = cal.join(inner_peak, "hour", "left")
     return out.select(
         F.col("hour").alias("hour_start"),
@@ -319,25 +309,20 @@ def rowcount_outliers(
 ) -> DataFrame:
     """Calls whose row count is far from the program step's median.
 
-    Exact median and median absolute deviation via ``percentile``, which
-    aggregates partially (value counts per task) before the shuffle.
+    The exact median and median absolute deviation both come from one table of
+    how often each row count occurs per program step.
     """
     keys = ["program_id", "step_no"]
     base = calls.filter(F.col("step_no").isNotNull()).select(*keys, "seq", F.col("rows").alias("cnt"))
-    med = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("cnt", 0.5).alias("median")
-    ).filter(F.col("n") >= min_calls)
-    dev = join_dimension(base, med, keys).withColumn(
-        "absdev", F.abs(F.col("cnt") - F.col("median"))
-    )
-    mad = dev.groupBy(*keys).agg(F.percentile("absdev", 0.5).alias("mad"))
-    flagged = join_dimension(dev, mad, keys)
-    return flagged.filter(
-        F.col("absdev") > k * F.greatest(F.col("mad"), F.lit(1.0))
-    ).select(
-        "seq", "program_id", "step_no", F.col("cnt").alias("row_count"),
-        F.col("median").cast("double").alias("median"), F.col("mad").cast("double").alias("mad"),
-    )
+    counts = checkpointed(base.groupBy(*keys, "cnt").agg(F.count(F.lit(1)).alias("n")))
+    enough = counts.groupBy(*keys).agg(F.sum("n").alias("calls")).filter(F.col("calls") >= min_calls).drop("calls")
+    med = checkpointed(group_median(counts.join(enough, keys), keys, "cnt", "n", "median"))
+    absdev = F.abs(F.col("cnt") - F.col("median"))
+    # Two row counts may lie equally far from the median.
+    devs = join_dimension(counts, med, keys).groupBy(*keys, absdev.alias("absdev")).agg(F.sum("n").alias("n"))
+    usual = med.join(group_median(devs, keys, "absdev", "n", "mad"), keys)
+    return join_dimension(base, usual, keys).filter(absdev > k * F.greatest(F.col("mad"), F.lit(1.0))).select(
+        "seq", "program_id", "step_no", F.col("cnt").alias("row_count"), "median", "mad")
 
 
 def missing_days(summary: DataFrame) -> DataFrame:

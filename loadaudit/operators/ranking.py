@@ -19,8 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadaudit.operators.skew import join_dimension
 from loadaudit.sources.storage import checkpointed
 
+
 def group_row_number(
     df: DataFrame,
     group: Sequence[str],
@@ -94,3 +96,23 @@ def group_running_sum(
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop(
         *[f"_b{i}" for i in range(len(group))], "_bpid", "_pid", "_v", "_local", "_offset"
     )
+
+
+def group_median(counts: DataFrame, group: Sequence[str], value: str, weight: str, out: str) -> DataFrame:
+    """The exact median of each group's ``value``, every row of which counts ``weight`` times.
+
+    Positions come from a range-partitioned running sum, so no task holds a
+    whole group's values.  NULL values don't count.
+    """
+    group = list(group)
+    present = counts.filter(F.col(value).isNotNull())
+    upto = group_running_sum(present, group, [F.col(value).asc()], F.col(weight), "_upto")
+    total = present.groupBy(*group).agg(F.sum(weight).alias("_total"))
+
+    def holds(position: Column) -> Column:
+        return ((F.col("_upto") - F.col(weight) < position) & (position <= F.col("_upto"))).cast("int")
+
+    # The two middle positions are the same one if the total is odd.
+    middle = holds(F.expr("(_total + 1) div 2")) + holds(F.expr("(_total + 2) div 2"))
+    return join_dimension(upto, total, group).withColumn("_middle", middle).filter("_middle > 0").groupBy(*group).agg(
+        (F.sum(F.col(value) * F.col("_middle")) / 2).cast("double").alias(out))
