@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bounds of what is learned from: whole documents are taken in random order as
-#: long as they fit.
+#: Bounds of what is learned from: documents are taken in random order until a
+#: language's sample is full.  Many languages share ``ALL_SAMPLES_BYTES``, but each
+#: may have ``LEAST_BYTES``.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_BYTES = 60_000
 ALL_SAMPLES_BYTES = 600_000
+LEAST_BYTES = 200
 PIECE = 512           # bytes that are parsed in one go; pieces of a text are parsed side by side
 _STRIPE = 4 << 20     # bytes that a task holds in pieces at a time
 
@@ -120,22 +122,30 @@ def _pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def language_samples(docs: DataFrame, learn: Column) -> dict[str, bytes]:
-    """Up to ``SAMPLE_BYTES`` of whole texts per value of ``lang`` among the rows to learn from."""
+    """Up to ``SAMPLE_BYTES`` of text per value of ``lang`` among the rows to learn from.
+
+    Texts that fit a sample come first.  The last one taken is cut to the room
+    that is left, so every language with letters in any of its texts has a sample.
+    """
     labelled = docs.filter(learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= SAMPLE_DOCUMENTS))
-    # At most SAMPLE_DOCUMENTS rows per language, and of these only what fits a sample is fetched.
-    texts = (labelled.filter(F.octet_length("text").between(1, SAMPLE_BYTES))
-             .join(F.broadcast(chosen), ["doc_id", "lang"]))
-    sofar = F.sum(F.octet_length("text").cast("long")).over(
-        Window.partitionBy("lang").orderBy("place", "text").rowsBetween(Window.unboundedPreceding, 0))
-    n = max(1, chosen.select("lang").distinct().count())
-    limit = min(SAMPLE_BYTES, ALL_SAMPLES_BYTES // n)
-    rows = texts.withColumn("sofar", sofar).filter(F.col("sofar") <= limit).select("lang", "place", "text").collect()
+    n = max(1, labelled.select("lang").distinct().count())
+    limit = max(LEAST_BYTES, min(SAMPLE_BYTES, ALL_SAMPLES_BYTES // n))
+    labelled = labelled.filter(F.col("text").rlike(r"\p{L}"))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = (labelled.select("doc_id", "lang", (F.octet_length("text") > limit).alias("long"))
+              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCUMENTS)
+              .groupBy("doc_id", "lang").agg(F.min("place").alias("place")))
+    # At most SAMPLE_DOCUMENTS ids per language, and of these only what fits a sample is fetched.
+    start = F.regexp_replace("text", r"^\P{L}+", "").cast("binary").substr(1, limit)
+    texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "place", start.alias("text"))
+    before = F.sum(F.octet_length("text").cast("long")).over(
+        Window.partitionBy("lang").orderBy("place", "text").rowsBetween(Window.unboundedPreceding, -1))
+    rows = (texts.withColumn("room", limit - F.coalesce(before, F.lit(0))).filter("room > 0")
+            .select("lang", "place", "room", "text").collect())
     out: dict[str, bytes] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.place, r.text)):
-        out[row.lang] = out.get(row.lang, b"") + row.text.encode() + b"\n"
+    for row in sorted(rows, key=lambda r: (r.lang, r.place, -r.room)):
+        text = bytes(row.text[:row.room]).decode(errors="ignore")  # without a part of a character at the cut
+        out[row.lang] = out.get(row.lang, b"") + text.encode() + b"\n"
     return out
 
 
@@ -153,7 +163,7 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     samples = language_samples(docs, ~F.col("held_out"))
     names = np.array([*sorted(samples), "und"], dtype=object)
-    held = docs.sparkSession.sparkContext.broadcast([samples[k] for k in names[:-1]])  # ALL_SAMPLES_BYTES at most
+    held = docs.sparkSession.sparkContext.broadcast([samples[k] for k in names[:-1]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = [PhraseCounter(sample) for sample in held.value]

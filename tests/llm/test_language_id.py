@@ -50,3 +50,23 @@ def test_no_labels(spark):
     df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify_languages(df, F.lit(False)).collect()] == ["und"]
     assert identify_languages(df.limit(0), F.lit(False)).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    """Also with many languages, long first texts and many rows without text."""
+    rnd = random.Random(2)
+    words = {f"l{k:02}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyzéß", k=6)) for _ in range(30)] for k in range(40)}
+
+    def text(lang, n):
+        return " ".join(rnd.choices(words[lang], k=n))
+    rows = [(k * 10 + i, text(lang, 3_000 if k % 2 or i else 20), lang)
+            for k, lang in enumerate(words) for i in range(3)]
+    rows += [(1_000 + i, [None, "", "12"][i % 3], "rare") for i in range(900)] + [(5_000, "zyx " * 20_000, "rare")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language_id.language_samples(df, F.lit(True))
+    assert set(samples) == {*words, "rare"}
+    limit = language_id.ALL_SAMPLES_BYTES // 41
+    assert all(limit - 5 <= len(s) <= limit + 3 for s in samples.values())
+    asked = [(9_000 + k, text(lang, 20), None) for k, lang in enumerate(words)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(df.union(spark.createDataFrame(asked, df.schema)), F.lit(False)).collect()}
+    assert [got[9_000 + k] for k in range(40)] == list(words)
