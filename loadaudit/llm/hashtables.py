@@ -71,8 +71,9 @@ def scattered(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
         ["bucket", "columns"])
 
 
-def gathered(rows: DataFrame, types: list, reduce: Callable[[int, list], pa.RecordBatch], schema: str) -> DataFrame:
-    """``reduce(bucket, columns)`` for every bucket of scattered ``rows``."""
+def gathered(rows: DataFrame, types: list, reduce: Callable[[int, list], pa.RecordBatch], schema: str,
+             unpack: Callable[[list], list] = list) -> DataFrame:
+    """``reduce(bucket, columns)`` for every bucket of scattered ``rows``, whose columns ``unpack`` restores."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, parts = None, []
 
@@ -85,7 +86,7 @@ def gathered(rows: DataFrame, types: list, reduce: Callable[[int, list], pa.Reco
                     yield done()
                     parts = []
                 bucket = row["bucket"]
-                parts.append(row["columns"])
+                parts.append(unpack(row["columns"]))
         if parts:
             yield done()
 

@@ -1,13 +1,14 @@
-"""An interpolated modified Kneser-Ney bigram model of words.
+"""An interpolated modified Kneser-Ney n-gram model of words.
 
-Spark counts every pair of neighbouring words of the training texts and, from
-the pairs, how often each word occurs, how many words follow it once, twice or
-more often, and how many different words it follows.  The counts are kept as
-sorted arrays of hashes (see ``hashtables``) that scoring tasks map into memory,
-so the model may be larger than a task's memory and never passes the driver.
+Spark counts every run of ``order`` neighbouring words of the training texts.
+Shorter runs count by how many different words they follow, which comes from the
+runs one word longer.  For each context the model keeps its total and how many
+words follow it once, twice or more often.  All counts are kept as sorted arrays
+of hashes (see ``hashtables``) that scoring tasks map into memory, so the model
+may be larger than a task's memory and never passes the driver.
 
-Texts begin with a start mark, which isn't a token, and finish with an end mark,
-which is.  Probabilities of all known words and one unknown word add up to 1
+Texts begin with start marks, which aren't tokens, and finish with an end mark,
+which is one.  Probabilities of all known words and one unknown word add up to 1
 after any context.
 """
 
@@ -26,29 +27,80 @@ from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, HashTable, bu
                                       mounted_folder, scattered, write_arrays)
 from loadaudit.llm.words import FOLDED, Block, blocks, mix
 
+ORDER = 3
 START, END = np.uint64(1), np.uint64(2)
 #: A frequent word's pairs are spread over this many buckets.
 SPREAD = 8
-_WORD_COLUMNS = ["total", "once", "twice", "more", "follows"]
+_CONTEXT_COLUMNS = ["total", "once", "twice", "more"]
+_WORD_COLUMNS = [*_CONTEXT_COLUMNS, "follows", "occurs"]
 
 
-def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's context, the tokens, and the place of each text's first one."""
+def _tokens(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``order - 1`` words before each token and the token, and the place of each text's first token."""
     n = len(block.bounds) - 1
     first = block.bounds[:-1] + np.arange(n)
     tokens = np.full(len(block.hashes) + n, END)
     tokens[np.arange(len(block.hashes)) + block.rows()] = block.hashes
-    contexts = np.concatenate([[START], tokens[:-1]])
-    contexts[first] = START
-    return contexts, tokens, first
+    words = [tokens]
+    for _ in range(order - 1):
+        before = np.concatenate([[START], words[0][:-1]])
+        before[first] = START
+        words.insert(0, before)
+    return words, first
 
 
-def _pair_bucket(contexts: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
-    return (contexts % np.uint64(n) + tokens % np.uint64(SPREAD)) % np.uint64(n)
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each run of words; a single word's is its own."""
+    key = words[0]
+    for w in words[1:]:
+        key = mix(key * np.uint64(3) + w)
+    return key
 
 
-def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(contexts * np.uint64(3) + tokens)
+def _bucket(words: list[np.ndarray], n: int) -> np.ndarray:
+    """Where runs are counted: those with equal contexts together, but for single words as contexts."""
+    bucket = _key(words[:-1]) % np.uint64(n)
+    return (bucket + words[-1] % np.uint64(SPREAD)) % np.uint64(n) if len(words) == 2 else bucket
+
+
+def _runs(words: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
+    """Equal runs made one, with their counts added: keys in order, words and counts."""
+    keys = _key(words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[at], [w[order[at]] for w in words], [np.add.reduceat(c[order], at) for c in counts]
+
+
+def _by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    (keys,), values = grouped([contexts], [counts, *((counts == k).astype(np.int64) for k in (1, 2)),
+                                           (counts > 2).astype(np.int64)], [np.add] * 4)
+    return keys, values
+
+
+def _sent(words: list[np.ndarray], counts: list[np.ndarray], n: int, note: str = "") -> pa.RecordBatch:
+    """Runs by bucket.  Each row lists its different words once, and runs by places in that list."""
+    k, rows = len(words), scattered(_bucket(words, n), [*words, *(c.astype(np.uint32) for c in counts)]).to_pylist()
+    for row in rows:
+        listed, at = np.unique(np.frombuffer(b"".join(row["columns"][:k]), np.uint64), return_inverse=True)
+        # Bytes of equal weight lie together, as most of the higher ones are 0 and take no room when compressed.
+        places = at.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+        row["columns"] = [listed.tobytes(), places, *row["columns"][k:]]
+    return _noted(rows, note)
+
+
+def _received(k: int):
+    def words(columns: list[bytes]) -> list:
+        places = np.ascontiguousarray(np.frombuffer(columns[1], np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        return [*np.frombuffer(columns[0], np.uint64)[places].reshape(k, -1), *columns[2:]]
+    return words
+
+
+def _noted(rows: list[dict], note: str) -> pa.RecordBatch:
+    """The places of files travel with the first row, and so only if this attempt's rows are used."""
+    for i, row in enumerate(rows):
+        row["columns"].append(b"" if i else note.encode())
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("columns", pa.list_(pa.binary()))]))
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -63,42 +115,56 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
-    pairs: HashTable
+class Runs:
+    """Counts of all runs of one length."""
+
+    table: HashTable
+    contexts: HashTable | None  # of pairs these are in the table of words
+    discounts: np.ndarray
+
+
+@dataclass
+class NgramModel:
+    runs: list[Runs]     # of 2, 3, ... words
     words: HashTable
     tokens: int          # of the training texts, end marks included
     vocabulary: int      # distinct ones
-    texts: int
     distinct_pairs: int
-    pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    left_over: float     # share of the lower order's mass that unseen words get
+    left_over: float     # share of the lowest order's mass that unseen words get
 
-    def score(self, block: Block) -> dict[str, np.ndarray]:
-        """Per text: tokens, known ones, and log10 probabilities by the model and by single words."""
-        contexts, tokens, first = _tokens(block)
-        _, (total, once, twice, more, follows) = self.words.find(tokens)
-        _, (pairs,) = self.pairs.find(_pair_keys(contexts, tokens), _pair_bucket(contexts, tokens, self.pairs.n_buckets))
-        count = np.where(tokens == END, self.texts, total)
+    def probabilities(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's probability, its count in the training texts, and the place of each text's first token."""
+        words, first = _tokens(block, len(self.runs) + 1)
+        _, (*stats, follows, count) = self.words.find(words[-1])
         begin = [x[0] for x in self.words.find(np.array([START]))[1]]
-        before = [np.concatenate([[s], x[:-1]]) for s, x in zip(begin, (total, once, twice, more))]
+        before = [np.concatenate([[s], x[:-1]]) for s, x in zip(begin, stats)]
         for s, x in zip(begin, before):
             x[first] = s
-        seen, once, twice, more = before
         d = self.word_discounts
-        lower = ((follows - d[np.minimum(follows, 3)]) / max(1, self.distinct_pairs)
-                 + self.left_over / (self.vocabulary + 1))
-        d = self.pair_discounts
-        upper = pairs - d[np.minimum(pairs, 3)] + (d[1] * once + d[2] * twice + d[3] * more) * lower
-        p = np.where(seen > 0, upper / np.maximum(seen, 1), lower)
+        p = ((follows - d[np.minimum(follows, 3)]) / max(1, self.distinct_pairs)
+             + self.left_over / (self.vocabulary + 1))
+        for k, runs in enumerate(self.runs, 2):
+            run, d = words[-k:], runs.discounts
+            _, (found,) = runs.table.find(_key(run), _bucket(run, runs.table.n_buckets))
+            seen, once, twice, more = runs.contexts.find(_key(run[:-1]))[1] if runs.contexts else before
+            upper = found - d[np.minimum(found, 3)] + (d[1] * once + d[2] * twice + d[3] * more) * p
+            p = np.where(seen > 0, upper / np.maximum(seen, 1), p)
+        return p, count, first
+
+    def score(self, block: Block) -> dict[str, np.ndarray]:
+        """Per text: tokens, known ones, and log10 probabilities by the model and by single words."""
+        p, count, first = self.probabilities(block)
         base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
         add = lambda x: np.add.reduceat(x, first)
-        return {"n_tokens": add(np.ones(len(tokens), np.int64)), "n_known": add((count > 0).astype(np.int64)),
+        return {"n_tokens": add(np.ones(len(p), np.int64)), "n_known": add((count > 0).astype(np.int64)),
                 "base_score": add(base), "score": add(np.log10(p))}
 
 
-def fit_bigram_model(texts: DataFrame) -> BigramModel:
+def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the model over all rows of ``texts`` (column ``text``; null: empty)."""
+    if order < 2:
+        raise ValueError("the order is 2 or more")
     spark = texts.sparkSession
     folder, n = mounted_folder(spark, "language_model"), buckets(spark)
 
@@ -106,11 +172,11 @@ def fit_bigram_model(texts: DataFrame) -> BigramModel:
         held, size = [], 0
 
         def send():
-            keys, (counts,) = grouped([np.concatenate(x) for x in zip(*held)], [np.ones(size, np.int64)], [np.add])
-            return scattered(_pair_bucket(*keys, n), [*keys, counts.astype(np.uint32)])
+            _, words, (counts,) = _runs([np.concatenate(x) for x in zip(*held)], [np.ones(size, np.int64)])
+            return _sent(words, [counts, counts], n)
         for batch in batches:
             for block in blocks(batch["text"], FOLDED):
-                held.append(_tokens(block)[:2])
+                held.append(_tokens(block, order)[0])
                 size += len(held[-1][0])
                 if size >= ENTRIES_PER_TASK:
                     yield send()
@@ -118,58 +184,63 @@ def fit_bigram_model(texts: DataFrame) -> BigramModel:
         if size:
             yield send()
 
-    def write_pairs(bucket: int, columns: list) -> pa.RecordBatch:
-        (contexts, tokens), (counts,) = grouped(columns[:2], [columns[2].astype(np.int64)], [np.add])
-        keys = _pair_keys(contexts, tokens)
-        order = np.argsort(keys)
-        path = write_arrays(folder, keys=keys[order], count=counts[order])
-        by_context = grouped([contexts], [counts, *((counts == k).astype(np.int64) for k in (1, 2)),
-                                          (counts > 2).astype(np.int64)], [np.add] * 4)
-        by_token = grouped([tokens], [np.ones(len(tokens), np.int64)], [np.add])
-        none = np.zeros(len(by_token[0][0]), np.int64)
-        words = np.concatenate([by_context[0][0], by_token[0][0]])
-        values = [np.concatenate([v, none]) for v in by_context[1]]
-        values.append(np.concatenate([np.zeros(len(by_context[0][0]), np.int64), by_token[1][0]]))
-        out = scattered(words % np.uint64(n), [words, *values]).to_pylist()
-        # The file's place travels with the first row, and so only if this attempt's rows are used.
-        note = json.dumps({"bucket": bucket, "path": path, "counts": _counts_of_counts(counts).tolist()}) + "\n"
-        for i, row in enumerate(out):
-            row["columns"].append(b"" if i else note.encode())
-        return pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), ("columns", pa.list_(pa.binary()))]))
+    def write_runs(k: int):
+        """Keeps the runs of ``k`` words and sends on what they say about shorter ones."""
+        def write(bucket: int, columns: list) -> pa.RecordBatch:
+            keys, words, (counts, occurs) = _runs(columns[:k], [c.astype(np.int64) for c in columns[k:k + 2]])
+            note = {"order": k, "bucket": bucket, "path": write_arrays(folder, keys=keys, count=counts),
+                    "counts": _counts_of_counts(counts).tolist()}
+            contexts, stats = _by_context(_key(words[:-1]), counts)
+            ones = np.ones(len(keys), np.int64)
+            if k > 2:
+                note["contexts"] = write_arrays(folder, keys=contexts, **dict(zip(_CONTEXT_COLUMNS, stats)))
+                _, shorter, values = _runs(words[1:], [ones, occurs])
+                return _sent(shorter, values, n, columns[-1].tobytes().decode() + json.dumps(note) + "\n")
+            (tokens,), values = grouped([words[1]], [ones, occurs], [np.add] * 2)
+            both = np.concatenate([contexts, tokens])
+            values = [*(np.concatenate([v, np.zeros(len(tokens), np.int64)]) for v in stats),
+                      *(np.concatenate([np.zeros(len(contexts), np.int64), v]) for v in values)]
+            return _noted(scattered(both % np.uint64(n), [both, *values]).to_pylist(),
+                          columns[-1].tobytes().decode() + json.dumps(note) + "\n")
+        return write
 
     def write_words(bucket: int, columns: list) -> pa.RecordBatch:
-        (keys,), values = grouped(columns[:1], columns[1:6], [np.add] * 5)
+        (keys,), values = grouped(columns[:1], columns[1:7], [np.add] * 6)
         path = write_arrays(folder, keys=keys, **dict(zip(_WORD_COLUMNS, values)))
-        word = (keys != START) & (values[0] > 0)
         return pa.RecordBatch.from_pylist([{
-            "bucket": bucket, "path": path, "words": int(word.sum()), "tokens": int(values[0][word].sum()),
+            "bucket": bucket, "path": path, "words": int((values[5] > 0).sum()), "tokens": int(values[5].sum()),
             "follows": int(values[4].sum()), "counts": _counts_of_counts(values[4]).tolist(),
-            "pairs": columns[6].tobytes().decode().splitlines()}], files)
+            "runs": columns[7].tobytes().decode().splitlines()}], files)
 
     files = pa.schema([*((c, pa.int64() if c != "path" else pa.string())
                          for c in ("bucket", "path", "words", "tokens", "follows")),
-                       ("counts", pa.list_(pa.int64())), ("pairs", pa.list_(pa.string()))])
-    counted = gathered(texts.select(F.col("text").cast("string")).mapInArrow(count, SCATTERED),
-                       [np.uint64, np.uint64, np.uint32], write_pairs, SCATTERED)
-    words = gathered(counted, [np.uint64, *[np.int64] * 5, np.uint8], write_words,
+                       ("counts", pa.list_(pa.int64())), ("runs", pa.list_(pa.string()))])
+    counted = texts.select(F.col("text").cast("string")).mapInArrow(count, SCATTERED)
+    for k in range(order, 1, -1):
+        counted = gathered(counted, [*[np.uint64] * k, np.uint32, np.uint32, np.uint8], write_runs(k), SCATTERED,
+                           _received(k))
+    words = gathered(counted, [np.uint64, *[np.int64] * 6, np.uint8], write_words,
                      "bucket long, path string, words long, tokens long, follows long, counts array<long>, "
-                     "pairs array<string>").collect()
-    pairs = [json.loads(p) for r in words for p in r.pairs]
-    table = HashTable({r.bucket: r.path for r in words}, n, _WORD_COLUMNS)
-    n_texts = int(table.find(np.array([START]))[1][0][0])
+                     "runs array<string>").collect()
+    notes = [json.loads(x) for r in words for x in r.runs]
     total = lambda rows: np.sum([*rows, [0] * 4], axis=0)
+    runs = []
+    for k in range(2, order + 1):
+        mine = [x for x in notes if x["order"] == k]
+        contexts = HashTable({x["bucket"]: x["contexts"] for x in mine}, n, _CONTEXT_COLUMNS) if k > 2 else None
+        runs.append(Runs(HashTable({x["bucket"]: x["path"] for x in mine}, n, ["count"]), contexts,
+                         discounts(total(x["counts"] for x in mine))))
     follows, by_follows = sum(r.follows for r in words), total(r.counts for r in words)
-    vocabulary = sum(r.words for r in words) + (n_texts > 0)
+    vocabulary = sum(r.words for r in words)
     d = discounts(by_follows)
     several = vocabulary - by_follows[0] - by_follows[1]
     left_over = (d[1] * by_follows[0] + d[2] * by_follows[1] + d[3] * several) / follows if follows else 1.0
-    return BigramModel(HashTable({p["bucket"]: p["path"] for p in pairs}, n, ["count"]), table,
-                       sum(r.tokens for r in words) + n_texts, vocabulary, n_texts, follows,
-                       discounts(total(p["counts"] for p in pairs)), d, float(left_over))
+    return NgramModel(runs, HashTable({r.bucket: r.path for r in words}, n, _WORD_COLUMNS),
+                      sum(r.tokens for r in words), vocabulary, follows, d, float(left_over))
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Train on the rows that aren't ``held_out`` and score all.
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
+    """Train a model of runs of ``order`` words on the rows that aren't ``held_out`` and score all.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored, and
     a null condition counts as false.  Words are runs of anything but ASCII
@@ -181,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit_bigram_model(docs.filter(~F.col("held_out")))
+    model = fit_ngram_model(docs.filter(~F.col("held_out")), order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

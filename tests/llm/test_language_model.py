@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from loadaudit.llm.language_model import fit_bigram_model, score_texts
+from loadaudit.llm.language_model import fit_ngram_model, score_texts
 from loadaudit.llm.words import FOLDED, blocks
 
 
@@ -44,7 +44,7 @@ def test_scores(spark):
 
 def test_probabilities_add_up(spark):
     texts = made_up_texts(200, 2)
-    model = fit_bigram_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model = fit_ngram_model(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
     vocabulary = sorted({w for t in texts for w in t.lower().split()})
     assert model.vocabulary == len(vocabulary) + 1
 
@@ -62,14 +62,27 @@ def test_probabilities_add_up(spark):
 
 def log_first(model, word):
     """log10 of the probability that a text begins with ``word``."""
-    from loadaudit.llm import language_model as lm
-    block = next(blocks(pa.array([word]), FOLDED))
-    whole = lm._tokens
-    try:
-        lm._tokens = lambda b: tuple(x[:1] for x in whole(b))
-        return model.score(block)["score"][0]
-    finally:
-        lm._tokens = whole
+    return np.log10(model.probabilities(next(blocks(pa.array([word]), FOLDED)))[0][0])
+
+
+def test_longer_contexts(spark):
+    """Probabilities after two words add up, and tell what one word before can't."""
+    texts = made_up_texts(200, 3) + ["a x c", "b x d"] * 20
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = fit_ngram_model(df.repartition(3), 3)
+    vocabulary = sorted({w for t in texts for w in t.lower().split()})
+
+    def after(context):
+        """The probability of each word, an unknown one and the end after ``context``."""
+        at = len(context.split())
+        p = {w: model.probabilities(next(blocks(pa.array([f"{context} {w}"]), FOLDED)))[0][at]
+             for w in [*vocabulary, "unknown"]}
+        return p | {None: model.probabilities(next(blocks(pa.array([context]), FOLDED)))[0][at]}
+    for context in ("a x", "w1 w8", "w5 unheard-of", "unheard-of w5", "w3", "w2 w15 w46"):
+        assert abs(sum(after(context).values()) - 1) < 1e-9, context
+    assert after("a x")["c"] > 0.9 > 0.1 > after("a x")["d"]
+    scores = [{r.doc_id: r.score for r in score_texts(df, F.lit(False), k).collect()} for k in (2, 3, 4)]
+    assert scores[1][200] > scores[0][200] + 0.2 and scores[2][200] > scores[0][200] + 0.2
 
 
 def test_nothing_to_learn_from(spark):
