@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, folder), works on all rows that the stage before
 it kept and returns a DataFrame with the columns of ``documents``; the last one
 adds each row's shard.  ``run`` writes every stage's result and reads it back.
+Every row is a document of its own, also if its id is null or repeated: stages
+that decide on documents give each row a key and find it again by that.
 """
 
 from __future__ import annotations
@@ -27,34 +29,43 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return chain.score(docs).filter(~is_toxic()).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different ``_row`` in each row, stored so that it stays the same on every read."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+
 
-    Documents without an id have no duplicates.  An id stands for one document;
-    if rows repeat the id that stays, all of them do.
-    """
-    found = stored(ngram_jaccard_components(docs).filter("doc_id <> component_id").select("doc_id"), "duplicates")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest id, if any has one."""
+    keyed = with_row_keys(docs)
+    groups = ngram_jaccard_components(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(groups.join(keyed.select("_row", "doc_id"), "_row"), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first["_row"].alias("_row"))
+    found = stored(groups.join(kept, "_row", "left_anti").select("_row"), "duplicates")
+    return keyed.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark")).filter("n_hit > 0")
-    return docs.join(stored(found.select("doc_id"), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = stored(found.filter("n_hit > 0").select(F.col("doc_id").alias("_row")), "contaminated")
+    return keyed.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources by target weights takes it."""
-    copies = mix_sources(with_word_counts(docs.select("doc_id", "source", "text"), PLAIN, "size"))
-    copies = stored(copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-                    .filter("_copies > 0"), "copies")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    keyed = with_row_keys(docs)
+    sizes = with_word_counts(keyed.select("_row", "doc_id", "source", "text"), PLAIN, "size")
+    copies = stored(mix_sources(sizes, ["_row"]).filter("copies > 0").select("_row", F.col("copies").alias("_copies")), "copies")
+    return (keyed.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document with its shard; copies of a document share one."""
-    return assign_shards(docs, F.col("doc_id"), SHARDS)
+    """Every document with its shard; copies of a document share one.  Those without an id go by their text."""
+    return assign_shards(docs, F.coalesce("doc_id", F.xxhash64("text")), SHARDS)
 
 
 STAGES = [

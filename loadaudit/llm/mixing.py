@@ -12,6 +12,8 @@ by Spark.  The rates are then rounded to whole copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,12 +90,13 @@ def document_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return counts.alias("c").join(dual.alias("d"), same).select("c.source", "size", rate.alias("rate"))
 
 
-def mix_sources(sizes: DataFrame) -> DataFrame:
+def mix_sources(sizes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """How many copies of each document the mix takes.
 
     ``sizes`` has ``doc_id`` (long), ``source`` and ``size`` (words); other
     columns are ignored.  Returns ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``copies``, one row per row of ``sizes``.
+    ``source_size``, ``target``, ``copies`` and the columns ``carried`` along,
+    such as a key where ids repeat, one row per row of ``sizes``.
     A null source is a source of its own and a null size counts as 0.
 
     Within a source, documents are rounded in order of size, each taking the
@@ -102,14 +105,14 @@ def mix_sources(sizes: DataFrame) -> DataFrame:
     that comes closest to the target is taken.
     """
     sizes = stored(sizes.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                                F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")), "mixing_documents")
+                                F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"), *carried), "mixing_documents")
     targets = stored(source_targets(sizes), "mixing_targets")
     rates = stored(document_rates(sizes, targets), "mixing_rates")
     rated = sizes.alias("d").join(
         rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.size") == F.col("r.size"))
     ).select("d.*", F.round(F.col("rate") * _UNIT).cast("long").alias("units"))
-    summed = group_running_sum(rated, ["source"], [F.col("size").desc(), F.col("doc_id").asc_nulls_last(), F.col("units")],
-                               F.col("units"), "upto")
+    order = [F.col("size").desc(), F.col("doc_id").asc_nulls_last(), F.col("units"), *map(F.col, carried)]
+    summed = group_running_sum(rated, ["source"], order, F.col("units"), "upto")
 
     def copies(offset):
         return (F.floor((F.col("upto") + offset) / F.lit(_UNIT).cast("double"))
@@ -120,4 +123,5 @@ def mix_sources(sizes: DataFrame) -> DataFrame:
         "g.*", F.array_min(F.array(*[F.struct(F.abs(F.col(f"t{s}") - F.col("target")), F.lit(s).alias("start"))
                                      for s in starts]))["start"].alias("start"))
     return summed.alias("s").join(best.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source"))).select(
-        "doc_id", "s.source", "size", "source_size", "target", copies(F.col("start")).cast("int").alias("copies"))
+        "doc_id", "s.source", "size", "source_size", "target", copies(F.col("start")).cast("int").alias("copies"),
+        *carried)
