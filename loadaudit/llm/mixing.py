@@ -2,12 +2,13 @@
 
 Each document gets a rate, the expected number of its copies in the mix.
 Among all rates between 0 and ``MAX_COPIES`` that give every source its target
-number of words and leave its mean document length as it is, entropy balancing
-takes those closest to 1 in relative entropy.  These are exponentials of a
-linear function of the document's size, bent below the limit; the function's
-two coefficients per source solve a convex dual problem.  Newton's method
-solves it for all sources at once, with gradients and second derivatives summed
-by Spark.  The rates are then rounded to whole copies.
+number of words, entropy balancing takes those closest to 1 in relative entropy.
+These are exponentials of the document's size times a coefficient, bent below
+the limit: a source that needs more words repeats its longer documents most, and
+one that needs fewer leaves those out first.  Each source's coefficient solves a
+convex dual problem.  Newton's method, kept between bounds, solves it for all
+sources at once, with gradients and second derivatives summed by Spark.  The
+rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -58,35 +59,33 @@ def _rate(tilt):
 def document_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``source``, ``size`` and ``rate`` for every size that a source's documents have."""
     mean = F.col("source_size") / F.col("documents")
-    x = F.col("size") / F.col("mean") - 1
+    x = F.col("size") / F.col("mean")
     counts = stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mixing_sizes")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    dual = stored(targets.select("source", mean.alias("mean"), "documents", ratio.alias("ratio"),
-                                 F.lit(0.0).alias("a"), F.lit(0.0).alias("b")), "mixing_dual")
+    dual = stored(targets.select("source", mean.alias("mean"), "documents", ratio.alias("ratio"), F.lit(0.0).alias("b"),
+                                 F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high")), "mixing_dual")
     same = F.col("c.source").eqNullSafe(F.col("d.source"))
     inner = (F.col("ratio") > 0) & (F.col("ratio") < MAX_COPIES * (1 - 1e-12))  # others have no freedom
     while True:
         rows = counts.alias("c").join(dual.filter(inner).alias("d"), same).select(
-            "d.*", "n", x.alias("x"), _rate(F.col("a") + F.col("b") * x).alias("r"))
-        slope = F.col("n") * F.col("r") * (1 - F.col("r") / MAX_COPIES)
-        miss = F.col("n") * (F.col("r") - F.col("ratio"))
+            "d.*", "n", x.alias("x"), _rate(F.col("b") * x).alias("r"))
         sums = stored(rows.groupBy("source").agg(
-            F.sum(miss).alias("g0"), F.sum(miss * F.col("x")).alias("g1"), F.sum(slope).alias("h00"),
-            F.sum(slope * F.col("x")).alias("h01"), F.sum(slope * F.col("x") * F.col("x")).alias("h11")), "mixing_sums")
-        off = F.greatest(F.abs("g0"), F.abs("g1")) / F.col("documents") / F.col("ratio")
+            F.sum(F.col("n") * F.col("x") * (F.col("r") - F.col("ratio"))).alias("g"),
+            F.sum(F.col("n") * F.col("x") * F.col("x") * F.col("r") * (1 - F.col("r") / MAX_COPIES)).alias("h")), "mixing_sums")
+        off = F.abs("g") / F.col("documents") / F.col("ratio")
         steps = dual.alias("d").join(sums.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")), "left")
         if not (steps.agg(F.max(off)).first()[0] or 0) > _TOLERANCE:
             break
-        # Equal sizes leave b free; the small addition keeps it where it is.
-        h11 = F.col("h11") + 1e-9 * F.col("h00")
-        det = F.col("h00") * h11 - F.col("h01") * F.col("h01")
-        da = (h11 * F.col("g0") - F.col("h01") * F.col("g1")) / det
-        db = (F.col("h00") * F.col("g1") - F.col("h01") * F.col("g0")) / det
-        short = F.least(F.lit(1.0), 2 / F.greatest(F.abs(da), F.abs(db), F.lit(1e-9)))  # far off, full steps may overshoot
-        dual = stored(steps.select("d.source", "mean", "documents", "ratio",
-                                   (F.col("a") - F.coalesce(short * da, F.lit(0.0))).alias("a"),
-                                   (F.col("b") - F.coalesce(short * db, F.lit(0.0))).alias("b")), "mixing_dual")
-    rate = F.when(inner, _rate(F.col("a") + F.col("b") * x)).otherwise(F.col("ratio"))
+        steps = steps.select("d.*", "g", "h", off.alias("off")).withColumns({
+            "low": F.when(F.col("g") < 0, F.col("b")).otherwise(F.col("low")),
+            "high": F.when(F.col("g") > 0, F.col("b")).otherwise(F.col("high"))})
+        newton = F.col("b") - F.col("g") / F.greatest("h", F.lit(1e-300))
+        # Only a step back from beyond the solution can leave the bounds, and then both are known.
+        b = (F.when((newton > F.col("low")) & (newton < F.col("high")), newton)
+             .otherwise((F.col("low") + F.col("high")) / 2))
+        dual = stored(steps.withColumn("b", F.when(F.col("off") > _TOLERANCE, b).otherwise(F.col("b")))
+                      .drop("g", "h", "off"), "mixing_dual")
+    rate = F.when(inner, _rate(F.col("b") * x)).otherwise(F.col("ratio"))
     return counts.alias("c").join(dual.alias("d"), same).select("c.source", "size", rate.alias("rate"))
 
 

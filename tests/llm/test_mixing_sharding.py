@@ -53,6 +53,21 @@ def test_rates_solve_the_dual(spark):
         assert abs(total - t.target) < 1e-4 * t.target
 
 
+def test_rates_tilt_by_size(spark):
+    """The longer a document, the further its rate is from 1, towards what its source needs."""
+    rng = np.random.default_rng(6)
+    rows = [(s, int(z)) for s, n in (("few", 900), ("most", 300), ("more", 500)) for z in rng.lognormal(5, 1.5, n)]
+    df = spark.createDataFrame(rows, "source string, size long")
+    targets = {t.source: t for t in source_targets(df).collect()}
+    rates = document_rates(df, source_targets(df)).collect()
+    for s, t in targets.items():
+        mine = sorted((r["size"], r.rate) for r in rates if r.source == s)
+        tilt = [np.log(2 * r / (3 - r)) / z for z, r in mine if 1e-6 < r < 3 - 1e-6]
+        assert np.ptp(tilt) < 1e-6 * abs(tilt[0]) and (tilt[0] > 0) == (t.target > t.source_size)
+        found = dict(mine)
+        assert abs(sum(found[z] * z for x, z in rows if x == s) - t.target) < 1e-6 * t.target
+
+
 def test_empty_mix(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
