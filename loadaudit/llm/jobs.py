@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from loadaudit.llm.decontamination import find_contamination
 from loadaudit.llm.embedding_dedup import near_duplicate_vectors
+from loadaudit.llm.importance import resample_by_importance
 from loadaudit.llm.language_id import identify_languages
 from loadaudit.llm.language_model import score_texts
 from loadaudit.llm.mixing import mix_sources
 from loadaudit.llm.ngram_join import ngram_jaccard_components
 from loadaudit.llm.sharding import assign_shards
 from loadaudit.llm.substring_dedup import remove_repeated_passages
+from loadaudit.llm.suffix_dedup import remove_repeated_strings
 from loadaudit.llm.toxicity import fit_toxicity_chain
 from loadaudit.llm.warc import normalise_archives, read_archives, revisits, write_archives
 from loadaudit.llm.words import PLAIN, with_word_counts
@@ -91,3 +93,14 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from two thirds of the labelled ones."""
     return identify_languages(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by how much its wording is the benchmark's, and the ranks of the twentieth drawn by it."""
+    return resample_by_importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes inside long strings that occur more than once, and a digest of the rest."""
+    kept = remove_repeated_strings(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
