@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, HashTable, buckets, gathered, mounted_folder,
                                       scattered, write_arrays)
+from loadaudit.llm.tables import release_shuffles
 from loadaudit.llm.words import mix
 
 WINDOW = 200
@@ -177,6 +178,8 @@ def _tied(docs: DataFrame, find: Callable[[Piece], np.ndarray], name: str, parts
     for part in range(parts):
         sent = docs.mapInArrow(entries(part), SCATTERED)
         paths |= {r.bucket: r.path for r in gathered(sent, [np.uint64], reduce, "bucket long, path string").collect()}
+        del sent
+        release_shuffles(spark)
     return HashTable(paths, total, [])
 
 

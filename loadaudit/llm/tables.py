@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.sources.storage import run_folder
 
@@ -16,3 +18,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished jobs now.
+
+    Spark removes them once the driver's JVM has collected the objects that
+    stand for them, which may be long after their last use.  A job that works
+    through its input one part after another calls this after each part, so
+    that the files of one part make room for those of the next.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
