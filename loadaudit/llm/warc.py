@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.llm.hashtables import mounted_folder
+from loadaudit.llm.hashtables import buckets, mounted_folder
 from loadaudit.llm.tables import stored
 
 ARCHIVE_BYTES = 32 << 20  # inflated size after which a new archive is begun
@@ -182,7 +182,8 @@ def normalise_archives(records: DataFrame, level: int = 6) -> DataFrame:
         if archive is not None:
             yield pa.RecordBatch.from_pylist([rewrite(archive, refers)])
 
-    return stored(records.select("archive", "position", "refers_to").repartition("archive")
+    # A number of partitions keeps adaptive execution from merging them: the lists are short, the archives aren't.
+    return stored(records.select("archive", "position", "refers_to").repartition(buckets(records.sparkSession), "archive")
                   .sortWithinPartitions("archive").mapInArrow(run, "archive string, records long"), "normalised_archives")
 
 
@@ -228,7 +229,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
     types = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                        ("html", pa.string())])
-    n = max(1, archives.count())
-    return archives.select("archive").repartition(n, "archive").mapInArrow(
+    return archives.select("archive").repartition(buckets(archives.sparkSession)).mapInArrow(
         run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
              "refers_to long, html string")

@@ -3,6 +3,8 @@
 import hashlib
 import zlib
 
+from pyspark.sql import functions as F
+
 from loadaudit.llm import warc
 
 
@@ -33,3 +35,15 @@ def test_round_trip(spark, monkeypatch):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.normalise_archives(warc.revisits(warc.write_archives(none)))).count() == 0
+
+
+def test_archives_spread_over_tasks(spark, monkeypatch):
+    rows = [(i, "u", f"page {i}") for i in range(64)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(16)
+    written = warc.write_archives(pages)
+    assert written.select("archive").distinct().count() == 16
+    tasks = []
+    monkeypatch.setattr(warc, "stored", lambda df, name: tasks.append(
+        df.select(F.spark_partition_id().alias("task")).distinct().count()) or df)
+    read = warc.read_archives(warc.normalise_archives(warc.revisits(written)))
+    assert tasks[0] > 3 and read.select(F.spark_partition_id().alias("task")).distinct().count() > 3
