@@ -67,3 +67,10 @@ def hhmmss(seconds: Column, null_text: str | None = "xx") -> Column:
 def seoul_date(instant: Column) -> Column:
     """Calendar date of an instant in Asia/Seoul, whatever the session zone."""
     return F.to_date(F.convert_timezone(None, F.lit("Asia/Seoul"), instant))
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the wall-clock hour of a ``timestamp_ntz``, free of any zone."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )

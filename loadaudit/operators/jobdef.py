@@ -171,6 +171,43 @@ def dependency_cycles(jobs: DataFrame, edges: DataFrame) -> DataFrame:
                            F.col("size").cast("bigint").alias("size")).distinct()
 
 
+def redundant_waits(jobs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Waits for a predecessor that the job waits for through a third job anyway.
+
+    Jobs on one cycle count as one; a third job is on no cycle with the other
+    two.  Each job's other predecessors are followed towards the predecessor in
+    question, all at once.  The depth of every job serves as an index: a path
+    only leads to jobs of smaller depth, so a step that goes as deep as the
+    predecessor or deeper can't lead to it and isn't taken.  Returns
+    ``job_name``, ``predecessor`` and ``via``, one such third job.
+    """
+    cycles = dependency_cycles(jobs, edges).select("job_name", "cycle_id")
+    parts = checkpointed(jobs.join(cycles, "job_name", "left").select(
+        "job_name", F.coalesce("cycle_id", "job_name").alias("part")))
+    waits = checkpointed(
+        edges.join(parts.select(F.col("job_name").alias("job"), F.col("part").alias("a")), "job")
+        .join(parts.select(F.col("job_name").alias("pred"), F.col("part").alias("b")), "pred").filter("a <> b"))
+    links = waits.select(F.col("a").alias("job"), F.col("b").alias("pred")).distinct()
+    depth = dependency_levels(parts.select(F.col("part").alias("job_name")).distinct(), links)
+    links = checkpointed(
+        links.join(depth.select(F.col("job_name").alias("job"), F.col("level").alias("from")), "job")
+        .join(depth.select(F.col("job_name").alias("pred"), F.col("level").alias("to")), "pred"))
+    steps = links.select(F.col("job").alias("at"), F.col("pred").alias("next"), F.col("to").alias("depth"))
+    # With a third job between, the depths differ by two or more.
+    asked = links.filter(F.col("from") - F.col("to") >= 2).select("job", "pred", F.col("to").alias("floor"))
+    ahead = checkpointed(asked.join(steps, asked["job"] == steps["at"]).filter("depth > floor").select(
+        "job", "pred", "floor", F.col("next").alias("via"), F.col("next").alias("at")))
+    found = ahead.select("job", "pred", "via").limit(0)
+    while not ahead.isEmpty():
+        reached = checkpointed(ahead.join(steps, "at").filter("next = pred OR depth > floor").groupBy(
+            "job", "pred", "floor", F.col("next").alias("at")).agg(F.min("via").alias("via")))
+        hits = reached.filter("at = pred").select("job", "pred", "via")
+        found = found.unionByName(hits)
+        ahead = checkpointed(reached.join(hits.select("job", "pred"), ["job", "pred"], "left_anti"))
+    return waits.join(found.select(F.col("job").alias("a"), F.col("pred").alias("b"), "via"), ["a", "b"]).select(
+        F.col("job").alias("job_name"), F.col("pred").alias("predecessor"), "via")
+
+
 def _values(attrs: DataFrame, attribute: str) -> DataFrame:
     return attrs.filter((norm_name(F.col("attribute")) == attribute) & F.col("value").isNotNull())
 

@@ -76,6 +76,10 @@ COUNT_COLUMNS = ["insert_count", "delete_count", "read_count", "reject_count"]
 KIND_OF_COUNT = {"insert_count": "I", "delete_count": "D", "read_count": "L", "reject_count": "R"}
 
 
+# Seq numbers of a run that share one buffer.
+CALLS_PER_BUFFER = 1024
+
+
 # --------------------------------------------------------------------------
 # Validation
 # --------------------------------------------------------------------------
@@ -132,11 +136,9 @@ def checked_calls(events: DataFrame) -> DataFrame:
 
 def rejected_calls(events: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct seq of an invalid call, with its reason."""
-    return (
-        checked_calls(events)
-        .filter(F.col("reason").isNotNull())
-        .select("seq", "program_id", "run_start", "reason")
-    )
+    # Copies of a call are equal, so most calls can go before the rest is shuffled.
+    invalid = events.withColumn("reason", reject_reason(events)).filter(F.col("reason").isNotNull())
+    return calls_once(invalid.select("seq", "program_id", "run_start", "reason"))
 
 
 def valid_calls(events: DataFrame) -> DataFrame:
@@ -399,11 +401,8 @@ def merge_summary(stored: DataFrame, calls: DataFrame) -> DataFrame:
     return merge_unapplied(stored, unapplied_calls(calls, stored))
 
 
-def merge_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
-    """``merge_summary`` from calls already filtered by ``unapplied_calls``.
-
-    With ``mark``, adds ``applied``: whether the row took any of the calls.
-    """
+def merge_unapplied(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``merge_summary`` from calls already filtered by ``unapplied_calls``."""
     rolled = run_rollup(fresh.drop("stored_last_seq"))
     joined = _outer_by_run(stored, rolled)
     kept = {c: F.col(f"s_{c}") for c in SUMMARY_COLUMNS}
@@ -422,10 +421,7 @@ def merge_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) ->
         ),
         "last_seq": F.col("last_seq"),
     })
-    cols = _pick(kept, updated, _new_run_columns())
-    if mark:
-        cols.append(F.col("program_id").isNotNull().alias("applied"))
-    return joined.select(*cols)
+    return joined.select(*_pick(kept, updated, _new_run_columns()))
 
 
 def incremental_merge(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -467,7 +463,27 @@ def buffered_flush(stored: DataFrame, events: DataFrame) -> DataFrame:
     return flush_unapplied(stored, unapplied_calls(enriched_calls(events), stored))
 
 
-def flush_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) -> DataFrame:
+def buffer_calls(calls: DataFrame, per_buffer: int = CALLS_PER_BUFFER) -> DataFrame:
+    """Enriched calls as buffers: one row per run and block of ``per_buffer`` seq numbers.
+
+    ``calls`` is an array of the block's calls in order of seq.  A block holds
+    no more calls than it has numbers, so a run of any length becomes many
+    buffers of a bounded size, built by as many tasks.
+    """
+    fields = [c for c in calls.columns if c not in RUN_KEY]
+    block = F.floor(F.col("seq") / per_buffer).alias("block")
+    call = F.struct("seq", *[c for c in fields if c != "seq"])
+    return calls.groupBy(*RUN_KEY, block).agg(F.array_sort(F.collect_list(call)).alias("calls")).select(
+        *RUN_KEY, "block", F.size("calls").cast("bigint").alias("n_calls"), "calls",
+        F.to_date("run_start").alias("run_date"))
+
+
+def buffered_calls(buffers: DataFrame) -> DataFrame:
+    """The calls of buffers, one per seq also where a call was buffered twice."""
+    return calls_once(buffers.select(*RUN_KEY, F.inline("calls")))
+
+
+def flush_unapplied(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """``buffered_flush`` from calls already filtered by ``unapplied_calls``."""
     fresh = fresh.drop("stored_last_seq")
     maxed = ["area", "subject", "load_type", "schema_name", "table_name", "base_date", "round",
@@ -487,10 +503,7 @@ def flush_unapplied(stored: DataFrame, fresh: DataFrame, mark: bool = False) ->
     new = {c: F.col(c) for c in SUMMARY_COLUMNS if c not in ("finished", "run_date")}
     new["finished"] = F.lit("Y")
     new["run_date"] = F.to_date("run_start")
-    cols = _pick(kept, updated, new)
-    if mark:
-        cols.append(F.col("program_id").isNotNull().alias("applied"))
-    return joined.select(*cols)
+    return joined.select(*_pick(kept, updated, new))
 
 
 def flush_detail(stored: DataFrame, events: DataFrame) -> DataFrame:

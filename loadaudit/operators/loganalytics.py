@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadaudit.functions.classify import classify_program, split_target
-from loadaudit.functions.timefmt import seconds_between
+from loadaudit.functions.timefmt import hour_start, seconds_between
 from loadaudit.operators.joblog import RUN_KEY
 from loadaudit.operators.ranking import group_median, group_row_number, group_running_sum
 from loadaudit.operators.skew import join_dimension
@@ -217,13 +217,6 @@ def table_load_volume(summary: DataFrame) -> DataFrame:
     ).withColumn("net_rows", F.col("insert_count") - F.col("delete_count"))
 
 
-def _hour_start(ts: Column) -> Column:
-    """Start of the wall-clock hour of a ``timestamp_ntz``, free of any zone."""
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
-    )
-
-
 def concurrency_peak(summary: DataFrame) -> DataFrame:
     """Per wall-clock hour: runs active, runs started, and the peak overlap.
 
@@ -242,7 +235,7 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
         F.struct(ends.alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
     )).alias("event")).select("event.*")
     instants = checkpointed(events.groupBy("t").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-                            .withColumn("hour", _hour_start(F.col("t"))))
+                            .withColumn("hour", hour_start(F.col("t"))))
 
     per_hour = instants.groupBy("hour").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     hours = instants.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).select(
@@ -270,6 +263,30 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     )
 
 
+def table_contention(summary: DataFrame) -> DataFrame:
+    """Runs that wrote a table while others were writing it, with the number of those.
+
+    A run writes over [run_start, run_end]; a missing or earlier end makes that
+    its start only.  The runs that touch a run's interval are those that started
+    by its end, less those that ended before its start.  Two running sums over
+    each table's starts and ends count both, so pairs are never listed and no
+    task holds all runs of a table.
+    """
+    group = ["schema_name", "table_name"]
+    ends = F.greatest(F.coalesce("run_end", "run_start"), F.col("run_start"))
+    writers = summary.filter(F.col("table_name").isNotNull() & ((F.col("insert_count") > 0) | (F.col("delete_count") > 0)))
+    edges = writers.select(*RUN_KEY, *group, "result_code", F.explode(F.array(
+        F.struct(F.col("run_start").alias("t"), F.lit(0).alias("is_end")),
+        F.struct(ends.alias("t"), F.lit(1).alias("is_end")),
+    )).alias("edge")).select("*", "edge.*").drop("edge")
+    order = [F.col("t").asc(), F.col("is_end").asc()]  # at one instant, starts come first
+    counted = group_running_sum(edges, group, order, 1 - F.col("is_end"), "started")
+    counted = group_running_sum(counted, group, order, F.col("is_end"), "ended")
+    others = F.sum(F.when(F.col("is_end") == 1, F.col("started")).otherwise(-F.col("ended"))) - 1
+    return counted.groupBy(*RUN_KEY, *group, "result_code").agg(others.cast("bigint").alias("contenders")).filter(
+        "contenders > 0")
+
+
 def error_catalog(calls: DataFrame) -> DataFrame:
     """Error numbers of failed calls: reach, first sighting, most common message."""
     failed = calls.filter(F.col("result_code") == "99")

@@ -34,6 +34,12 @@ def jobdef_dependency_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return J.dependency_cycles(jobs, edges)
 
 
+def jobdef_redundant_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Input conditions that can be dropped, as the job waits through another one anyway."""
+    jobs, edges = J.dependency_edges(_attrs(spark, folder))
+    return J.redundant_waits(jobs, edges)
+
+
 def jobdef_program_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each scheduled job's program and that program's latest run."""
     return J.program_status(J.program_links(_attrs(spark, folder)), current_summary(spark, folder))

@@ -88,6 +88,17 @@ def log_buffered_flush(spark: SparkSession, folder: str) -> DataFrame:
     return logjobs.flush_into(spark, _events(spark, folder), tables)
 
 
+def log_call_buffers(spark: SparkSession, folder: str) -> DataFrame:
+    """The call feed's valid calls kept as buffers, to be flushed in bulk later."""
+    tables = logjobs.LogTables(run_folder(spark, "call_buffers"))
+    return logjobs.buffer_into(spark, _events(spark, folder), tables)
+
+
+def log_table_contention(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that wrote a table while other runs were writing it too."""
+    return A.table_contention(current_summary(spark, folder))
+
+
 def log_staged_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every run as open or closed, kept in one summary table."""
     tables = logjobs.LogTables(run_folder(spark, "staged_runs"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadaudit.operators import joblog as L
-from loadaudit.sources.storage import run_folder
+from loadaudit.sources.storage import run_folder, table_exists
 from loadaudit.sources.tables import read_table, stream_table
+from loadaudit.streaming import hourly as H
 from loadaudit.streaming import logstream as S
 
 
@@ -33,3 +34,12 @@ def log_stream_detail(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, start = run_stream(spark, folder, "stream_detail")
     return S.read_detail(spark, tables, start)
+
+
+def log_stream_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, failures and rows per hour and area of the streamed call feed."""
+    tables = H.HourlyTables(run_folder(spark, "stream_hourly_load"))
+    H.start_hourly_load(stream_table(spark, folder, "step_events"), tables).awaitTermination()
+    if not table_exists(spark, tables.load):  # no valid call
+        return H.hourly_load(H.calls_by_hour(read_table(spark, folder, "step_events").limit(0))).drop("day")
+    return H.read_hourly_load(spark, tables)

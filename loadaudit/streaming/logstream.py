@@ -9,11 +9,14 @@ contain so that a replayed batch rewrites the same bytes:
    summary and no earlier batch's ledger holds it.  The ledger is the step
    detail table: one row per applied call.
 2. Quarantine: the batch's invalid calls, partition ``batch_id=<id>``.
-3. The summary: every run the batch touched is recomputed from its starting
-   row plus all of its ledger calls, and the run-date partitions holding
-   those runs are rewritten.  Recomputing instead of adding makes a replay
-   harmless and lets a late call (lower seq than calls already applied)
-   count while the last-call fields still come from the highest seq.
+3. The summary: the run dates on which the batch's runs started are built anew
+   from the starting summary plus the ledger and take the place of the old
+   ones.  Nothing is read from a partition that is being replaced, so a stop
+   at any point loses nothing and a replay is harmless, and a late call
+   (lower seq than calls already applied) counts while the last-call fields
+   still come from the highest seq.
+
+A batch reads only its own run dates of the starting summary and the ledger.
 
 Progress lives in the query's checkpoint folder; a restart resumes from the
 last committed batch and replays at most the batch in flight.
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,34 +83,31 @@ class LogStreamMerger:
             "batch_id"
         ).parquet(self.tables.rejects)
 
-        enriched = L.enriched_calls(batch).withColumn("run_date", F.to_date("run_start"))
-        dates = [r.run_date for r in enriched.select("run_date").distinct().collect()]
-        calls = L.unapplied_calls(enriched, self.start).select(*LEDGER_COLUMNS, F.to_date("run_start").alias("run_date"))
-        if table_exists(spark, self.tables.ledger):
-            before = self._ledger(dates).filter(F.col("batch_id") < batch_id)
-            calls = calls.join(before.select("seq"), "seq", "left_anti")
-        calls.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("run_date", "batch_id").parquet(self.tables.ledger)
+        enriched = L.enriched_calls(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r[0] for r in enriched.select(F.to_date("run_start")).distinct().collect()]
+            start = self.start.filter(F.col("run_date").isin(dates))
+            calls = L.unapplied_calls(enriched, start).select(*LEDGER_COLUMNS, F.to_date("run_start").alias("run_date"))
+            if table_exists(spark, self.tables.ledger):
+                before = self._ledger(dates).filter(F.col("batch_id") < batch_id)
+                calls = calls.join(before.select("seq"), "seq", "left_anti")
+            # Sorted by date, so that each task writes few files.
+            calls.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("run_date", "seq").write.mode(
+                "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch_id").parquet(
+                self.tables.ledger)
+        finally:
+            enriched.unpersist()
         if not table_exists(spark, self.tables.ledger):
             return
-
-        # Runs this batch touched, recomputed from the start row and the ledger.
         ledger = self._ledger(dates).filter(F.col("batch_id") <= batch_id)
-        this_batch = ledger.filter(F.col("batch_id") == batch_id)
-        touched = this_batch.select(*L.RUN_KEY).distinct()
-        if touched.isEmpty():
-            return
-        run_calls = ledger.join(touched, L.RUN_KEY, "left_semi").drop("batch_id", "run_date")
-        start_rows = self.start.join(touched, L.RUN_KEY, "left_semi")
-        fresh = L.merge_summary(start_rows, run_calls)
-
-        current = spark.read.parquet(self.tables.summary).select(*L.SUMMARY_COLUMNS).filter(
-            F.col("run_date").isin(dates))
-        changed = fresh.select("run_date").distinct()
-        kept = current.join(changed, ["run_date"], "left_semi").join(touched, L.RUN_KEY, "left_anti")
-        write_partitioned(kept.unionByName(fresh), self.tables.summary, "run_date",
-                          ("program_id", "run_start"), dynamic=True)
+        changed = [r.run_date for r in ledger.filter(F.col("batch_id") == batch_id).select("run_date").distinct().collect()]
+        if changed:
+            on_changed = F.col("run_date").isin(changed)
+            # The ledger holds only calls that the starting summary hasn't applied.
+            fresh = ledger.filter(on_changed).drop("batch_id", "run_date").withColumn(
+                "stored_last_seq", F.lit(None).cast("bigint"))
+            write_partitioned(L.merge_unapplied(start.filter(on_changed), fresh), self.tables.summary, "run_date",
+                              ("program_id", "run_start"), dynamic=True)
 
 
 def start_log_stream(
