@@ -16,7 +16,7 @@ BILLING_TABLES = ("bill_lines", "bill_headers", "credit_lines")
 STATS_TABLES = ("stat_specs", "stat_history")
 SCHEDULER_TABLES = ("job_attributes",)
 
-# Tables a statistics spec may name.
+# Tables that should have a statistics spec.
 PROFILED_TABLES = (
     "bill_lines",
     "bill_headers",
