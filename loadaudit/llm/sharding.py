@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.llm.tables import unused
+
 SLOTS = 65_537  # prime, so that every step size visits all slots
 
 
@@ -46,9 +48,9 @@ def assign_shards(df: DataFrame, key: Column, shards: Sequence[str], column: str
     a key that falls back to another column where many may be null.
     """
     table = lookup_table(shards)
+    slot, owner = unused(df, "slot"), unused(df, "owner")
     owners = df.sparkSession.createDataFrame(
-        [(slot, shards[i]) for slot, i in enumerate(table.tolist())], "_slot int, _owner string")
-    slot = F.pmod(F.xxhash64(key), F.lit(len(table))).cast("int")
+        [(i, shards[k]) for i, k in enumerate(table.tolist())], f"`{slot}` int, `{owner}` string")
     kept = [F.col(f"`{c}`") for c in df.columns if c != column]
-    return (df.withColumn("_slot", slot).join(F.broadcast(owners), "_slot", "left")
-            .select(*kept, F.col("_owner").alias(column)))
+    return (df.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(len(table))).cast("int"))
+            .join(F.broadcast(owners), slot, "left").select(*kept, F.col(owner).alias(column)))

@@ -45,6 +45,13 @@ def _telling_words(sample: DataFrame, categories: list[str]) -> list[str]:
     return [r.word for r in top.select("word").collect()]
 
 
+def _vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``rows`` with the presence of each word of the vocabulary in ``_counts``."""
+    if not vocabulary:
+        return rows
+    return CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_counts").setBinary(True).transform(rows)
+
+
 @dataclass
 class ToxicityChain:
     """Fitted models by category; a category with one label value has that instead of a model."""
@@ -53,18 +60,18 @@ class ToxicityChain:
     vocabulary: list[str]
     models: list[LogisticRegressionModel | float]
 
-    def features(self, docs: DataFrame) -> DataFrame:
-        if not self.vocabulary:
-            return docs.drop("_words")
-        vector = CountVectorizerModel.from_vocabulary(self.vocabulary, "_words", "_counts")
-        return vector.setBinary(True).transform(docs).drop("_words")
-
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs``, which has a column ``text``, with the probability ``p_<category>`` of each category."""
-        rows = self.features(docs.drop(*[f"p_{c}" for c in self.categories]).withColumn("_words", _words(F.col("text"))))
+        """``docs``, which has a column ``text``, with the probability ``p_<category>`` of each category.
+
+        Columns with these names are replaced, all others stay.  A null text is
+        judged like an empty one; rows that share an id are judged each by its text.
+        """
+        found = [f"p_{c}" for c in self.categories]
+        kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in found])
+        rows = _vectors(docs.select(kept.alias("doc"), _words(F.col("text")).alias("_words")), self.vocabulary)
         for k, (category, model) in enumerate(zip(self.categories, self.models)):
             rows = _predicted(rows, self.categories[:k], category, model)
-        return rows.drop("_counts")
+        return rows.select("doc.*", *found)
 
 
 def _assembled(rows: DataFrame, earlier: list[str]) -> DataFrame:
@@ -93,7 +100,9 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id``.  Labels
     that are null or neither 0 nor 1 are left out with their row, and of
-    repeated ids one row counts.
+    repeated ids one row counts; all documents with a labelled id are learned
+    from.  Out-of-fold predictions also use words that were chosen without the
+    labels of their fold.
     """
     valid = [F.col(c).isin(0, 1) for c in categories]
     chosen = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).filter(
@@ -104,16 +113,17 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     # SAMPLE_DOCUMENTS bounds what is broadcast.
     sample = stored(docs.select("doc_id", _words(F.col("text")).alias("_words")).join(F.broadcast(chosen), "doc_id")
-                    .withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))), "toxicity_sample")
-    chain = ToxicityChain(categories, _telling_words(sample, categories), [])
-    rows = stored(chain.features(sample).repartition(8), "toxicity_features")
+                    .withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))).repartition(8), "toxicity_sample")
+    chain, rows = ToxicityChain(categories, _telling_words(sample, categories), []), sample
+    if len(categories) > 1:
+        words = [_telling_words(sample.filter(F.col("fold") != f), categories) for f in range(FOLDS)]
     for k, category in enumerate(categories):
         earlier = categories[:k]
-        chain.models.append(_fit(rows, earlier, category, chain.vocabulary))
+        chain.models.append(_fit(_vectors(rows, chain.vocabulary), earlier, category, chain.vocabulary))
         if k < len(categories) - 1:
-            parts = [_predicted(rows.filter(F.col("fold") == f), earlier, category,
-                                _fit(rows.filter(F.col("fold") != f), earlier, category, chain.vocabulary))
-                     for f in range(FOLDS)]
+            parts = [_predicted(_vectors(rows.filter(F.col("fold") == f), words[f]), earlier, category,
+                                _fit(_vectors(rows.filter(F.col("fold") != f), words[f]), earlier, category, words[f])
+                                ).drop("_counts") for f in range(FOLDS)]
             out_of_fold = parts[0]
             for part in parts[1:]:
                 out_of_fold = out_of_fold.unionByName(part)

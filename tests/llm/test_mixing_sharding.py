@@ -85,3 +85,10 @@ def test_shards_are_even_and_stable(spark):
     assert len(placed) == 11 and max(r["count"] for r in placed) < 1.2 * 16_000 / 11
     assert got.filter("k is null").select("shard").distinct().count() == 1
     assert assign_shards(df.limit(0), F.col("k"), names).count() == 0 and len(before) == SLOTS
+
+
+def test_shards_equal_the_table_and_keep_other_columns(spark):
+    shards = [f"s{i}" for i in range(5)]
+    df = spark.range(500).selectExpr("id", "id * 2 AS slot", "'mine' AS owner", "'old' AS shard", "xxhash64(id) AS h")
+    got, table = assign_shards(df, F.col("id"), shards).collect(), lookup_table(shards).tolist()
+    assert len(got) == 500 and all((r.slot, r.owner, r.shard) == (2 * r.id, "mine", shards[table[r.h % len(table)]]) for r in got)

@@ -37,3 +37,25 @@ def test_no_labels(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     chain = fit_toxicity_chain(df, spark.createDataFrame([], "doc_id long, rude int"), ["rude"])
     assert [r.p_rude for r in chain.score(df).collect()] == [0.0]
+
+
+def test_chain_equals_its_formula_and_keeps_other_columns(spark):
+    import math
+    rnd = random.Random(1)
+    texts = [" ".join(rnd.choices(["oaf", "tree", "lake", "cad", "hill"], k=rnd.randrange(1, 9))) for _ in range(400)]
+    rows = [(i, t, f"w{i}", i, i, i, "x") for i, t in enumerate(texts)] + [(500, "hill " * 300_000, "w", 1, 1, 1, "x"), (500, None, "w", 1, 1, 1, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _words string, _counts int, _features int, _probability int, p_rude string")
+    labels = spark.createDataFrame([(i, int("oaf" in t), int("oaf" in t and "cad" in t)) for i, t in enumerate(texts)],
+                                   "doc_id long, rude int, threat int")
+    chain = fit_toxicity_chain(docs, labels, ["rude", "threat"])
+    got = chain.score(docs)
+    assert got.columns == ["doc_id", "text", "_words", "_counts", "_features", "_probability", "p_rude", "p_threat"]
+    first, second = ([*m.coefficients.toArray(), m.intercept] for m in chain.models)
+    squash = lambda x: 1 / (1 + math.exp(-x))
+    for r in got.collect():
+        has = [w in (r.text or "").split() for w in chain.vocabulary]
+        p = squash(sum(c for c, h in zip(first, has) if h) + first[-1])
+        assert abs(r.p_rude - p) < 1e-9
+        assert abs(r.p_threat - squash(sum(c for c, h in zip(second, has) if h) + second[-2] * p + second[-1])) < 1e-9
+        assert (r._counts, r._probability) == (1 if r.doc_id == 500 else r.doc_id,) * 2
+    assert chain.score(docs.limit(0)).count() == 0
