@@ -53,3 +53,16 @@ def test_mix_of_null_and_repeated_ids(spark):
         assert abs(taken[t.source] - t.target) < 0.02 * t.target
     shards = corpus_pipeline.shard(spark, docs.filter("doc_id is null"), "").select("shard").distinct().count()
     assert shards > 32
+
+
+def test_columns_of_any_name_pass_all_stages(spark):
+    folder, rnd = f"{os.environ['TEST_DATA_DIR']}/sf0.001", random.Random(6)
+    mine = ["row", "doc", "copies", "copy", "_words", "slot", "owner", "size", "component_id"]
+    rows = [(i, "s", made_up_text(rnd, 40), *[f"{c}{i}" for c in mine]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"{c} string" for c in mine))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns + ["shard"] * (name == "sharding")
+        got = {tuple(r)[:len(rows[0])] for r in out.collect()}
+        assert got and got <= set(rows), name
+        assert stage(spark, docs.limit(0), folder).count() == 0
