@@ -30,37 +30,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a different ``_row`` in each row, stored so that it stays the same on every read."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    """Each row of ``docs`` in ``doc`` with a ``row`` of its own, stored so that it stays the same on every read."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return stored(docs.select(whole.alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed_documents")
+
+
+def texts_by_row(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id, if any has one."""
     keyed = with_row_keys(docs)
-    groups = ngram_jaccard_components(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    groups = stored(groups.join(keyed.select("_row", "doc_id"), "_row"), "near_duplicates")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first["_row"].alias("_row"))
-    found = stored(groups.join(kept, "_row", "left_anti").select("_row"), "duplicates")
-    return keyed.join(found, "_row", "left_anti").select(docs.columns)
+    groups = ngram_jaccard_components(texts_by_row(keyed)).select(F.col("doc_id").alias("row"), "component_id")
+    groups = stored(groups.join(keyed.select("row", F.col("doc.doc_id").alias("doc_id")), "row"), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first["row"].alias("row"))
+    found = stored(groups.join(kept, "row", "left_anti").select("row"), "duplicates")
+    return keyed.join(found, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     keyed = with_row_keys(docs)
-    found = find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    found = stored(found.filter("n_hit > 0").select(F.col("doc_id").alias("_row")), "contaminated")
-    return keyed.join(found, "_row", "left_anti").select(docs.columns)
+    found = find_contamination(texts_by_row(keyed), read_table(spark, folder, "benchmark"))
+    found = stored(found.filter("n_hit > 0").select(F.col("doc_id").alias("row")), "contaminated")
+    return keyed.join(found, "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources by target weights takes it."""
     keyed = with_row_keys(docs)
-    sizes = with_word_counts(keyed.select("_row", "doc_id", "source", "text"), PLAIN, "size")
-    copies = stored(mix_sources(sizes, ["_row"]).filter("copies > 0").select("_row", F.col("copies").alias("_copies")), "copies")
-    return (keyed.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+    texts = keyed.select("row", *[F.col(f"doc.{c}").alias(c) for c in ("doc_id", "source", "text")])
+    copies = mix_sources(with_word_counts(texts, PLAIN, "size"), ["row"]).filter("copies > 0").select("row", "copies")
+    return keyed.join(stored(copies, "copies"), "row").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
