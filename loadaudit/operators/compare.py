@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.sources.storage import checkpointed
+
 
 def multiset_diff(left: DataFrame, right: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Rows whose multiplicity differs: ``side``, the row's columns, ``copies``."""
@@ -85,3 +87,36 @@ def spot_check(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame
     """The first ``n`` rows in a fixed order, each with the table's row count."""
     total = df.count()
     return df.orderBy(*order_by).limit(n).withColumn("total_rows", F.lit(total).cast("bigint"))
+
+
+def range_digests(df: DataFrame, key: str, width: int) -> DataFrame:
+    """One row per range of ``width`` keys: its first key, the number of rows and a digest of them.
+
+    Each system can compute its own; equal rows give equal digests in any order.
+    """
+    # Hashes skip nulls, so which columns are null is hashed too.
+    columns = [F.col(f"`{c}`") for c in sorted(df.columns)]
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+    return df.groupBy((F.floor(F.col(key) / width) * width).alias("first_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest"))
+
+
+def changed_ranges(old: DataFrame, new: DataFrame, key: str, width: int) -> DataFrame:
+    """Key ranges whose rows differ, with both sides' rows and the number of keys that differ.
+
+    Only the rows of ranges with different digests are read again.  Returns
+    ``first_key``, ``old_rows``, ``new_rows`` and ``changed_keys``.
+    """
+    a, b = (range_digests(df, key, width).withColumnsRenamed({"rows": f"{side}_rows", "digest": f"{side}_digest"})
+            for df, side in ((old, "old"), (new, "new")))
+    differ = checkpointed(a.join(b, "first_key", "full_outer").filter(
+        ~F.col("old_digest").eqNullSafe(F.col("new_digest")) | ~F.col("old_rows").eqNullSafe(F.col("new_rows"))).select(
+        "first_key", *[F.coalesce(f"{side}_rows", F.lit(0)).alias(f"{side}_rows") for side in ("old", "new")]))
+    sides = [range_digests(df.withColumn("_range", F.floor(F.col(key) / width) * width).join(
+        differ.select(F.col("first_key").alias("_range")), "_range", "left_semi").drop("_range"), key, 1)
+        for df in (old, new)]
+    keys = sides[0].join(sides[1], ["first_key", "rows", "digest"], "left_anti").unionByName(
+        sides[1].join(sides[0], ["first_key", "rows", "digest"], "left_anti")).select("first_key").distinct()
+    changed = keys.groupBy((F.floor(F.col("first_key") / width) * width).alias("first_key")).agg(
+        F.count(F.lit(1)).alias("changed_keys"))
+    return differ.join(changed, "first_key")

@@ -385,3 +385,35 @@ def runtime_trend(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("q")[1].cast("bigint").alias("p95_seconds"),
         )
     )
+
+
+# Put for a word that isn't part of a message's template.
+ANY_WORD = "<*>"
+
+
+def error_templates(calls: DataFrame, min_calls: int = 2, min_percent: int = 5) -> DataFrame:
+    """Messages of each error number that differ only in numbers or names, as one template.
+
+    A word is kept if it has no digit and enough calls of the error number have
+    it at the same place; others become ``ANY_WORD``, and neighbours of these
+    one.  Messages are counted before their words are compared, so a frequent
+    one is looked at once.
+    """
+    failed = calls.filter((F.col("result_code") == "99") & F.col("raw_error_msg").rlike(r"[^ \t\r\n]")).select(
+        *RUN_KEY, "error_no", F.col("raw_error_msg").alias("message"))
+    key = ["error_no", "message"]
+    words = F.filter(F.split("message", r"[ \t\r\n]+"), lambda w: w != "")
+    each = checkpointed(failed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))).select(
+        *key, "n", F.posexplode(words).alias("place", "word"))
+    totals = each.filter("place = 0").groupBy("error_no").agg(F.sum("n").alias("total"))
+    kept = each.filter(~F.col("word").rlike("[0-9]")).groupBy("error_no", "place", "word").agg(
+        F.sum("n").alias("have")).join(totals, "error_no").filter(
+        (F.col("have") >= min_calls) & (F.col("have") * 100 >= F.col("total") * min_percent)).select(
+        "error_no", "place", "word", F.col("word").alias("shown"))
+    shown = F.struct("place", F.coalesce("shown", F.lit(ANY_WORD)).alias("w"))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(shown)), lambda x: x["w"]), " ")
+    templates = join_dimension(each, kept, ["error_no", "place", "word"], "left").groupBy(*key).agg(
+        F.regexp_replace(text, r"<\*>( <\*>)+(?= |\z)", ANY_WORD).alias("template"))
+    return join_dimension(failed, templates, key).groupBy("error_no", "template").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_distinct(*RUN_KEY).alias("runs"),
+        F.count_distinct("program_id").alias("programs"), F.min("message").alias("example"))

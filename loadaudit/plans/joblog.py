@@ -99,6 +99,11 @@ def log_table_contention(spark: SparkSession, folder: str) -> DataFrame:
     return A.table_contention(current_summary(spark, folder))
 
 
+def log_error_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of failure: messages of an error number that differ only in numbers or names."""
+    return A.error_templates(_calls(spark, folder))
+
+
 def log_staged_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every run as open or closed, kept in one summary table."""
     tables = logjobs.LogTables(run_folder(spark, "staged_runs"))
