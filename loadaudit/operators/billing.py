@@ -20,9 +20,12 @@ Reports that need no header dates count lines per group before any join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadaudit.operators.compare import keyed_diff
 from loadaudit.operators.skew import join_dimension
 
 # Last-receipt date the source system stores for a line not yet received.
@@ -244,3 +247,18 @@ def installment_mix(lines: DataFrame, headers: DataFrame, credit: DataFrame) ->
         )
         .withColumn("paid_share", (F.col("paid_lines") / F.col("lines")).cast("double"))
     )
+
+
+def compare_status(old: DataFrame, new: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Billing groups whose rollup differs between two systems, with both sides' results.
+
+    ``status`` is ``old_only``, ``new_only`` or ``changed``; ``differences``
+    names the changed columns other than ``exclude``.
+    """
+    key, shown = ["bill_no", "product_code", "mgmt_no"], ["last_installment", "paid_off", "hold_code"]
+    found = keyed_diff(old, new, key, exclude)
+    for side, df in (("old", old), ("new", new)):
+        found = found.join(df.select(*key, *[F.col(c).alias(f"{side}_{c}") for c in shown]), key, "left")
+    status = F.when(F.col("status") == "left_only", "old_only").when(F.col("status") == "right_only", "new_only").otherwise("changed")
+    return found.select(*key, status.alias("status"), F.col("changed_columns").alias("differences"),
+                        *[f"{side}_{c}" for c in shown for side in ("old", "new")])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadaudit.operators import joblog as L
 from loadaudit.operators import loganalytics as A
+from loadaudit.operators.compare import keyed_diff
 from loadaudit.plans import logjobs
 from loadaudit.sources.storage import run_folder
 from loadaudit.sources.tables import read_table
@@ -104,6 +105,13 @@ def log_error_templates(spark: SparkSession, folder: str) -> DataFrame:
     return A.error_templates(_calls(spark, folder))
 
 
+def log_method_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose summary differs between call-by-call and buffered logging, and the columns that do."""
+    stored, events = _stored(spark, folder), _events(spark, folder)
+    found = keyed_diff(L.incremental_merge(stored, events), L.buffered_flush(stored, events), L.RUN_KEY)
+    return found.select(*L.RUN_KEY, F.col("changed_columns").alias("differences"))
+
+
 def log_staged_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every run as open or closed, kept in one summary table."""
     tables = logjobs.LogTables(run_folder(spark, "staged_runs"))

@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+from loadaudit.operators import joblog as L
+from loadaudit.operators.billing import compare_status
 from loadaudit.operators.compare import changed_ranges
 from loadaudit.operators.loganalytics import error_templates
 from loadaudit.operators.metadata import renamed_columns
+from loadaudit.plans import joblog
 
 
 def distance(a, b):
@@ -85,3 +88,23 @@ def test_error_templates(spark):
     for k, r in got.items():
         assert (r.calls, r.runs, r.programs) == (len(want[k]), len({x[:2] for x in want[k]}), len({x[0] for x in want[k]}))
         assert r.example in {x[2] for x in want[k]}
+
+
+def test_compare_status(spark):
+    schema = "bill_no long, product_code string, mgmt_no long, customer_no long, member_no long, last_installment long, paid_off int, hold_code string"
+    old = spark.createDataFrame([(1, "a", 1, 5, 5, 3, 0, None), (2, "a", 1, 5, 5, 3, 0, "A"), (3, "a", 1, 5, 5, 3, 0, None)], schema)
+    new = spark.createDataFrame([(1, "a", 1, 5, None, 3, 0, None), (2, "a", 1, 5, None, 4, 0, None), (4, "a", 1, 5, 5, 7, 1, None)], schema)
+    got = {r.bill_no: tuple(r)[3:] for r in compare_status(old, new, ["member_no"]).collect()}
+    assert got == {2: ("changed", ["hold_code", "last_installment"], 3, 4, 0, 0, "A", None),
+                   3: ("old_only", [], 3, None, 0, None, None, None), 4: ("new_only", [], None, 7, None, 1, None, None)}
+    assert compare_status(old, old).count() == 0
+
+
+def test_method_compare(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    stored, events = joblog._stored(spark, folder), joblog._events(spark, folder)
+    one, two = ({(r.program_id, r.run_start): r.asDict() for r in f(stored, events).collect()}
+                for f in (L.incremental_merge, L.buffered_flush))
+    want = {k: sorted(c for c in r if r[c] != two[k][c]) for k, r in one.items() if r != two[k]}
+    got = {(r.program_id, r.run_start): r.differences for r in joblog.log_method_compare(spark, folder).collect()}
+    assert got == want and want
