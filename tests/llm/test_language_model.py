@@ -90,3 +90,49 @@ def test_nothing_to_learn_from(spark):
     got = score_texts(df, F.lit(True)).collect()
     assert [(r.n_known, r.train_tokens) for r in got] == [(0, 0), (0, 0)]
     assert score_texts(df.limit(0), F.lit(False)).count() == 0
+
+
+def plain_model(texts, order):
+    """Modified Kneser-Ney by dictionaries of whole runs of words; returns the probability of a run's last word."""
+    runs = Counter()
+    for t in texts:
+        words = ["<s>"] * (order - 1) + t + ["</s>"]
+        runs.update(tuple(words[i:i + order]) for i in range(len(words) - order + 1))
+    levels = [runs]
+    while len(next(iter(levels[0]))) > 1:  # shorter runs count by the different words before them
+        levels.insert(0, Counter(r[1:] for r in levels[0]))
+    take = []
+    for counts in levels:
+        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
+        y = n[0] / max(1, n[0] + 2 * n[1])
+        take.append([0.0] + [min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else k / 2 for k in (1, 2, 3)])
+    after = {}
+    for counts in levels:
+        for run, c in counts.items():
+            after.setdefault(run[:-1], []).append(c) if len(run) > 1 else after.setdefault((), []).append(c)
+    vocabulary = len(levels[0])
+
+    def probability(run):
+        p = 1 / (vocabulary + 1)
+        for k in range(1, order + 1):
+            part, d = tuple(run[-k:]), take[k - 1]
+            seen = after.get(part[:-1])
+            if seen:
+                c = levels[k - 1][part]
+                p = (c - d[min(c, 3)] + sum(d[min(x, 3)] for x in seen) * p) / sum(seen)
+        return p
+    return probability
+
+
+def test_scores_equal_a_plain_model(spark):
+    rows = list(enumerate(made_up_texts(300, 4))) + [(300, None), (301, "never seen w1"), (302, "w1 " * 20_000), (7, "w2 w3"), (7, "w2 w3")]
+    words = [(i, (t or "").lower().split()) for i, t in rows]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), F.col("doc_id") % 5 == 1, 3)
+    p = plain_model([w for i, w in words if i % 5 != 1], 3)
+    want = []
+    for i, w in words:
+        w = ["<s>", "<s>", *w, "</s>"]
+        want.append((i, sum(math.log10(p(w[k - 2:k + 1])) for k in range(2, len(w)))))
+    found = sorted((r.doc_id, r.score) for r in got.collect())
+    assert [i for i, _ in found] == [i for i, _ in sorted(want)]
+    assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(found, sorted(want)))
