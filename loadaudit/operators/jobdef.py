@@ -316,6 +316,41 @@ def program_status(links: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def _with_successors(jobs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``jobs`` and all jobs that wait for one of them, directly or through others."""
+    fresh = found = checkpointed(jobs)
+    rounds = 0
+    while not fresh.isEmpty():
+        behind = edges.join(fresh.withColumnRenamed("job_name", "pred"), "pred", "left_semi")
+        fresh = checkpointed(behind.select(F.col("job").alias("job_name")).distinct().join(found, "job_name", "left_anti"))
+        found, rounds = found.unionByName(fresh), rounds + 1
+        if rounds % LEVELS_PER_CHECKPOINT == 0:
+            found = checkpointed(found)
+    return found
+
+
+def rerun_plan(attrs: DataFrame, status: DataFrame) -> DataFrame:
+    """Jobs to run again after failures, in waves, with the tables they write.
+
+    ``status`` has the latest outcome of each job's programs.  A job runs again
+    if one of them failed or never finished, or if it waits for such a job.  Its
+    wave comes after those of all its predecessors that run again; jobs on or
+    behind a cycle of such jobs have none.
+    """
+    edges = checkpointed(dependency_edges(attrs)[1])
+    failed = checkpointed(status.filter("last_result_code = '99' OR last_finished = 'N'").select("job_name").distinct())
+    affected = checkpointed(_with_successors(failed, edges))
+    # Whatever waits for an affected job is affected too, so only predecessors need a look.
+    between = edges.join(affected.withColumnRenamed("job_name", "pred"), "pred", "left_semi")
+    waves = dependency_levels(affected, between)
+    targets = _command_token(attrs, 4, "target").groupBy("job_name").agg(
+        F.array_sort(F.collect_set("target")).alias("targets"))
+    return waves.join(failed.withColumn("failed", F.lit(True)), "job_name", "left").join(
+        targets, "job_name", "left").select(
+        "job_name", F.coalesce("failed", F.lit(False)).alias("failed"), F.col("level").alias("wave"),
+        F.coalesce("targets", F.array().cast("array<string>")).alias("targets"))
+
+
 def attribute_anomalies(attrs: DataFrame) -> DataFrame:
     """Jobs with missing or unknown attributes, irregular names or duplicate rows."""
     a = attrs.withColumn("attr", norm_name(F.col("attribute")))

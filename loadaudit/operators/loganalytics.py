@@ -342,13 +342,16 @@ def rowcount_outliers(
         "seq", "program_id", "step_no", F.col("cnt").alias("row_count"), "median", "mad")
 
 
+def _calendar_date(text: Column) -> Column:
+    """The date that eight digits stand for; NULL if there is no such day."""
+    parsed = F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(F.date_format(parsed, "yyyyMMdd") == text, parsed)
+
+
 def missing_days(summary: DataFrame) -> DataFrame:
     """Base dates between a daily program's first and last with no finished run."""
-    bd = F.col("base_date")
-    parsed = F.when(bd.rlike(r"^[0-9]{8}\z"), F.try_to_date(bd, "yyyyMMdd"))
-    daily = summary.select("program_id", parsed.alias("d"), "finished", "base_date").filter(
-        F.col("d").isNotNull() & (F.date_format("d", "yyyyMMdd") == F.col("base_date"))
-    )
+    daily = summary.select("program_id", _calendar_date(F.col("base_date")).alias("d"), "finished").filter(
+        F.col("d").isNotNull())
     span = daily.groupBy("program_id").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     days = span.select("program_id", F.explode(F.sequence("lo", "hi")).alias("d"))
     done = daily.filter(F.col("finished") == "Y").select("program_id", "d").distinct()
@@ -357,6 +360,34 @@ def missing_days(summary: DataFrame) -> DataFrame:
     )
 
 
+def batch_day_close(summary: DataFrame) -> DataFrame:
+    """Per base date: the programs due, how far they are, and which the day still waits for.
+
+    A program is due on every date from its first to its last.  It is done once
+    a run of that date finished without error, missing if it has no run, and
+    otherwise failed or open by its latest run.  Runs are reduced to one row per
+    program and date before dates without runs are added.
+    """
+    ended = F.when((F.col("finished") == "Y") & (F.col("result_code") == "00"), F.col("run_end"))
+    dated = summary.select("program_id", _calendar_date(F.col("base_date")).alias("d"), "run_start", "result_code",
+                           ended.alias("ended")).filter("d IS NOT NULL")
+    ran = checkpointed(dated.groupBy("program_id", "d").agg(
+        F.min("ended").alias("done_at"), F.max_by("result_code", "run_start").alias("last_code"),
+        F.lit(True).alias("ran")))
+    due = ran.groupBy("program_id").agg(F.min("d").alias("lo"), F.max("d").alias("hi")).select(
+        "program_id", F.explode(F.sequence("lo", "hi")).alias("d"))
+    done, missing, failed = F.col("done_at").isNotNull(), F.col("ran").isNull(), F.col("last_code").eqNullSafe("99")
+    # The latest time comes first, and of programs done at that time the smallest name.
+    before = F.timestamp_diff("MICROSECOND", "done_at", F.lit("1970-01-01").cast("timestamp_ntz"))
+    last = F.min(F.when(done, F.struct(before.alias("before"), "program_id", "done_at")))
+    return due.join(ran, ["program_id", "d"], "left").groupBy("d").agg(
+        F.count(F.lit(1)).alias("due"), F.count_if(done).alias("done"), F.count_if(~done & failed).alias("failed"),
+        F.count_if(~done & ~missing & ~failed).alias("open"), F.count_if(missing).alias("missing"), last.alias("last"),
+        F.array_sort(F.collect_list(F.when(~done, F.col("program_id")))).alias("waits_for"),
+    ).select(F.date_format("d", "yyyyMMdd").alias("base_date"), "due", "done", "failed", "open", "missing",
+             F.col("last.done_at").alias("last_done_at"), F.col("last.program_id").alias("last_program"), "waits_for")
+
+
 def runtime_trend(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per program and week (starting Monday): runs, finished runs, and the
     approximate median and 95th percentile of run seconds of finished runs.

@@ -58,6 +58,11 @@ def jobdef_batch_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return J.batch_forecast(jobs, edges, J.release_seconds(attrs), run_seconds)
 
 
+def jobdef_rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which jobs must run again after a failed batch, in which order, and the tables they write."""
+    return J.rerun_plan(_attrs(spark, folder), jobdef_program_status(spark, folder))
+
+
 def jobdef_attribute_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs with incomplete, unknown, irregular or duplicated definition rows."""
     return J.attribute_anomalies(_attrs(spark, folder))

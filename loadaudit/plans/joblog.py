@@ -218,6 +218,11 @@ def log_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     return A.missing_days(current_summary(spark, folder))
 
 
+def log_batch_day_close(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each batch day is, and the programs it still waits for."""
+    return A.batch_day_close(current_summary(spark, folder))
+
+
 def log_program_runtime_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly run counts and run-time percentiles per program."""
     return A.runtime_trend(current_summary(spark, folder))
