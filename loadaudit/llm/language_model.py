@@ -4,7 +4,7 @@ Spark counts every run of ``order`` neighbouring words of the training texts.
 Shorter runs count by how many different words they follow, which comes from the
 runs one word longer.  For each context the model keeps its total and how many
 words follow it once, twice or more often.  All counts are kept as sorted arrays
-of hashes (see ``hashtables``) that scoring tasks map into memory, so the model
+of hashes (see ``packed``) that scoring tasks map into memory, so the model
 may be larger than a task's memory and never passes the driver.
 
 Texts begin with start marks, which aren't tokens, and finish with an end mark,
@@ -23,16 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, HashTable, buckets, gathered, grouped,
-                                      mounted_folder, scattered, write_arrays)
+from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, buckets, gathered, grouped, mounted_folder,
+                                      scattered)
+from loadaudit.llm.packed import PackedTable, write_packed
 from loadaudit.llm.words import FOLDED, Block, blocks, mix
 
 ORDER = 3
-START, END = np.uint64(1), np.uint64(2)
+START, END = mix(np.array([1, 2], np.uint64))
 #: A frequent word's pairs are spread over this many buckets.
 SPREAD = 8
-_CONTEXT_COLUMNS = ["total", "once", "twice", "more"]
-_WORD_COLUMNS = [*_CONTEXT_COLUMNS, "follows", "occurs"]
 
 
 def _tokens(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -83,26 +82,37 @@ def _sent(words: list[np.ndarray], counts: list[np.ndarray], n: int, note: str =
     k, rows = len(words), scattered(_bucket(words, n), [*words, *(c.astype(np.uint32) for c in counts)]).to_pylist()
     for row in rows:
         listed, at = np.unique(np.frombuffer(b"".join(row["columns"][:k]), np.uint64), return_inverse=True)
-        # Bytes of equal weight lie together, as most of the higher ones are 0 and take no room when compressed.
-        places = at.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        row["columns"] = [listed.tobytes(), places, *row["columns"][k:]]
+        at = at.reshape(k, -1)
+        # Runs with the same first words lie together, and so do bytes of equal weight: both take less room compressed.
+        # The sum may wrap around, which costs room but no run.
+        by_words = np.argsort(sum(a.astype(np.uint64) * np.uint64(len(listed) ** (k - 1 - i) % 2**64)
+                                  for i, a in enumerate(at)))
+        places = at[:, by_words].ravel().astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+        row["columns"] = [listed.tobytes(), places,
+                          *(np.frombuffer(c, np.uint32)[by_words].tobytes() for c in row["columns"][k:])]
     return _noted(rows, note)
 
 
 def _received(k: int):
     def words(columns: list[bytes]) -> list:
-        places = np.ascontiguousarray(np.frombuffer(columns[1], np.uint8).reshape(4, -1).T).view("<u4").ravel()
-        return [*np.frombuffer(columns[0], np.uint64)[places].reshape(k, -1), *columns[2:]]
+        listed, places, *rest = _unpacked(columns)
+        places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        return [*np.frombuffer(listed, np.uint64)[places].reshape(k, -1), *rest]
     return words
 
 
 def _noted(rows: list[dict], note: str) -> pa.RecordBatch:
-    """The places of files travel with the first row, and so only if this attempt's rows are used."""
+    """Compressed rows.  The places of files travel with the first, and so only if this attempt's rows are used."""
     for i, row in enumerate(rows):
-        row["columns"].append(b"" if i else note.encode())
+        row["columns"] = [len(c).to_bytes(8, "little") + pa.compress(c, "zstd", asbytes=True)
+                          for c in (*row["columns"], b"" if i else note.encode())]
     return pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("columns", pa.list_(pa.binary()))]))
 
 
+def _unpacked(columns: list[bytes]) -> list[bytes]:
+    return [pa.decompress(c[8:], int.from_bytes(c[:8], "little"), "zstd", asbytes=True) for c in columns]
+
+
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
@@ -118,15 +128,15 @@ def discounts(n: np.ndarray) -> np.ndarray:
 class Runs:
     """Counts of all runs of one length."""
 
-    table: HashTable
-    contexts: HashTable | None  # of pairs these are in the table of words
+    table: PackedTable
+    contexts: PackedTable | None  # of pairs these are in the table of words
     discounts: np.ndarray
 
 
 @dataclass
 class NgramModel:
     runs: list[Runs]     # of 2, 3, ... words
-    words: HashTable
+    words: PackedTable
     tokens: int          # of the training texts, end marks included
     vocabulary: int      # distinct ones
     distinct_pairs: int
@@ -136,8 +146,8 @@ class NgramModel:
     def probabilities(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's probability, its count in the training texts, and the place of each text's first token."""
         words, first = _tokens(block, len(self.runs) + 1)
-        _, (*stats, follows, count) = self.words.find(words[-1])
-        begin = [x[0] for x in self.words.find(np.array([START]))[1]]
+        *stats, follows, count = self.words.find(words[-1])
+        begin = [x[0] for x in self.words.find(np.array([START]))]
         before = [np.concatenate([[s], x[:-1]]) for s, x in zip(begin, stats)]
         for s, x in zip(begin, before):
             x[first] = s
@@ -146,8 +156,8 @@ class NgramModel:
              + self.left_over / (self.vocabulary + 1))
         for k, runs in enumerate(self.runs, 2):
             run, d = words[-k:], runs.discounts
-            _, (found,) = runs.table.find(_key(run), _bucket(run, runs.table.n_buckets))
-            seen, once, twice, more = runs.contexts.find(_key(run[:-1]))[1] if runs.contexts else before
+            found, = runs.table.find(_key(run), _bucket(run, runs.table.n_buckets))
+            seen, once, twice, more = runs.contexts.find(_key(run[:-1])) if runs.contexts else before
             upper = found - d[np.minimum(found, 3)] + (d[1] * once + d[2] * twice + d[3] * more) * p
             p = np.where(seen > 0, upper / np.maximum(seen, 1), p)
         return p, count, first
@@ -188,12 +198,12 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
         """Keeps the runs of ``k`` words and sends on what they say about shorter ones."""
         def write(bucket: int, columns: list) -> pa.RecordBatch:
             keys, words, (counts, occurs) = _runs(columns[:k], [c.astype(np.int64) for c in columns[k:k + 2]])
-            note = {"order": k, "bucket": bucket, "path": write_arrays(folder, keys=keys, count=counts),
+            note = {"order": k, "bucket": bucket, "path": write_packed(folder, keys, [counts]),
                     "counts": _counts_of_counts(counts).tolist()}
             contexts, stats = _by_context(_key(words[:-1]), counts)
             ones = np.ones(len(keys), np.int64)
             if k > 2:
-                note["contexts"] = write_arrays(folder, keys=contexts, **dict(zip(_CONTEXT_COLUMNS, stats)))
+                note["contexts"] = write_packed(folder, contexts, stats)
                 _, shorter, values = _runs(words[1:], [ones, occurs])
                 return _sent(shorter, values, n, columns[-1].tobytes().decode() + json.dumps(note) + "\n")
             (tokens,), values = grouped([words[1]], [ones, occurs], [np.add] * 2)
@@ -206,7 +216,7 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
 
     def write_words(bucket: int, columns: list) -> pa.RecordBatch:
         (keys,), values = grouped(columns[:1], columns[1:7], [np.add] * 6)
-        path = write_arrays(folder, keys=keys, **dict(zip(_WORD_COLUMNS, values)))
+        path = write_packed(folder, keys, values)
         return pa.RecordBatch.from_pylist([{
             "bucket": bucket, "path": path, "words": int((values[5] > 0).sum()), "tokens": int(values[5].sum()),
             "follows": int(values[4].sum()), "counts": _counts_of_counts(values[4]).tolist(),
@@ -221,21 +231,21 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
                            _received(k))
     words = gathered(counted, [np.uint64, *[np.int64] * 6, np.uint8], write_words,
                      "bucket long, path string, words long, tokens long, follows long, counts array<long>, "
-                     "runs array<string>").collect()
+                     "runs array<string>", _unpacked).collect()
     notes = [json.loads(x) for r in words for x in r.runs]
     total = lambda rows: np.sum([*rows, [0] * 4], axis=0)
     runs = []
     for k in range(2, order + 1):
         mine = [x for x in notes if x["order"] == k]
-        contexts = HashTable({x["bucket"]: x["contexts"] for x in mine}, n, _CONTEXT_COLUMNS) if k > 2 else None
-        runs.append(Runs(HashTable({x["bucket"]: x["path"] for x in mine}, n, ["count"]), contexts,
+        contexts = PackedTable({x["bucket"]: x["contexts"] for x in mine}, n, 4) if k > 2 else None
+        runs.append(Runs(PackedTable({x["bucket"]: x["path"] for x in mine}, n, 1), contexts,
                          discounts(total(x["counts"] for x in mine))))
     follows, by_follows = sum(r.follows for r in words), total(r.counts for r in words)
     vocabulary = sum(r.words for r in words)
     d = discounts(by_follows)
     several = vocabulary - by_follows[0] - by_follows[1]
     left_over = (d[1] * by_follows[0] + d[2] * by_follows[1] + d[3] * several) / follows if follows else 1.0
-    return NgramModel(runs, HashTable({r.bucket: r.path for r in words}, n, _WORD_COLUMNS),
+    return NgramModel(runs, PackedTable({r.bucket: r.path for r in words}, n, 6),
                       sum(r.tokens for r in words), vocabulary, follows, d, float(left_over))
 
 
