@@ -1,6 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model of words.
 
-Spark counts every run of ``order`` neighbouring words of the training texts.
+Spark first counts the words of the training texts and numbers them, frequent
+ones first, as small numbers take little room in shuffles.  Then it counts every
+run of ``order`` neighbouring words.
 Shorter runs count by how many different words they follow, which comes from the
 runs one word longer.  For each context the model keeps its total and how many
 words follow it once, twice or more often.  All counts are kept as sorted arrays
@@ -26,31 +28,45 @@ from pyspark.sql import functions as F
 from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, buckets, gathered, grouped, mounted_folder,
                                       scattered)
 from loadaudit.llm.packed import PackedTable, write_packed
+from loadaudit.llm.tables import release_shuffles
 from loadaudit.llm.words import FOLDED, Block, blocks, mix
 
 ORDER = 3
-START, END = mix(np.array([1, 2], np.uint64))
+#: The end mark as a word; the numbers of words not in the training texts, of the start mark and of the first word.
+END = mix(np.array([2], np.uint64))[0]
+UNKNOWN, START, FIRST = np.arange(3, dtype=np.uint64)
 #: A frequent word's pairs are spread over this many buckets.
 SPREAD = 8
 
 
-def _tokens(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The ``order - 1`` words before each token and the token, and the place of each text's first token."""
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """All words and end marks, and the place of each text's first."""
     n = len(block.bounds) - 1
-    first = block.bounds[:-1] + np.arange(n)
     tokens = np.full(len(block.hashes) + n, END)
     tokens[np.arange(len(block.hashes)) + block.rows()] = block.hashes
-    words = [tokens]
+    return tokens, block.bounds[:-1] + np.arange(n)
+
+
+def _with_context(numbers: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """The ``order - 1`` words before each token, and the token."""
+    words = [numbers]
     for _ in range(order - 1):
         before = np.concatenate([[START], words[0][:-1]])
         before[first] = START
         words.insert(0, before)
-    return words, first
+    return words
+
+
+def _look_up(vocabulary: PackedTable, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's count in the training texts and its number."""
+    different, at = np.unique(tokens, return_inverse=True)
+    count, number = vocabulary.find(different)
+    return count[at], number.astype(np.uint64)[at]
 
 
 def _key(words: list[np.ndarray]) -> np.ndarray:
-    """A hash of each run of words; a single word's is its own."""
-    key = words[0]
+    """A hash of each run of words."""
+    key = mix(words[0])
     for w in words[1:]:
         key = mix(key * np.uint64(3) + w)
     return key
@@ -62,13 +78,13 @@ def _bucket(words: list[np.ndarray], n: int) -> np.ndarray:
     return (bucket + words[-1] % np.uint64(SPREAD)) % np.uint64(n) if len(words) == 2 else bucket
 
 
-def _runs(words: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list, list]:
+def _by_key(words: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Equal runs made one, with their counts added: keys in order, words and counts."""
     keys = _key(words)
     order = np.argsort(keys)
     keys = keys[order]
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[at], [w[order[at]] for w in words], [np.add.reduceat(c[order], at) for c in counts]
+    return keys[at], [w[order[at]] for w in words], np.add.reduceat(counts[order], at)
 
 
 def _by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -77,40 +93,29 @@ def _by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, l
     return keys, values
 
 
-def _sent(words: list[np.ndarray], counts: list[np.ndarray], n: int, note: str = "") -> pa.RecordBatch:
-    """Runs by bucket.  Each row lists its different words once, and runs by places in that list."""
-    k, rows = len(words), scattered(_bucket(words, n), [*words, *(c.astype(np.uint32) for c in counts)]).to_pylist()
-    for row in rows:
-        listed, at = np.unique(np.frombuffer(b"".join(row["columns"][:k]), np.uint64), return_inverse=True)
-        at = at.reshape(k, -1)
-        # Runs with the same first words lie together, and so do bytes of equal weight: both take less room compressed.
-        # The sum may wrap around, which costs room but no run.
-        by_words = np.argsort(sum(a.astype(np.uint64) * np.uint64(len(listed) ** (k - 1 - i) % 2**64)
-                                  for i, a in enumerate(at)))
-        places = at[:, by_words].ravel().astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        row["columns"] = [listed.tobytes(), places,
-                          *(np.frombuffer(c, np.uint32)[by_words].tobytes() for c in row["columns"][k:])]
-    return _noted(rows, note)
-
-
-def _received(k: int):
-    def words(columns: list[bytes]) -> list:
-        listed, places, *rest = _unpacked(columns)
-        places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-        return [*np.frombuffer(listed, np.uint64)[places].reshape(k, -1), *rest]
-    return words
+def _sent(words: list[np.ndarray], n: int, note: str = "") -> pa.RecordBatch:
+    """Runs and how often each occurs, by bucket.  Those with the same first words lie together."""
+    words, counts = grouped(words, [np.ones(len(words[0]), np.int64)], [np.add])
+    return _packed(_bucket(words, n), [*words, *counts], note)
+
 
+def _packed(bucket: np.ndarray, columns: list[np.ndarray], note: str = "") -> pa.RecordBatch:
+    """Columns of eight-byte numbers by bucket, compressed with bytes of equal weight together, as most are 0.
 
-def _noted(rows: list[dict], note: str) -> pa.RecordBatch:
-    """Compressed rows.  The places of files travel with the first, and so only if this attempt's rows are used."""
+    The places of files travel with the first row, and so only if this attempt's rows are used.
+    """
+    rows = scattered(bucket, columns).to_pylist()
     for i, row in enumerate(rows):
-        row["columns"] = [len(c).to_bytes(8, "little") + pa.compress(c, "zstd", asbytes=True)
-                          for c in (*row["columns"], b"" if i else note.encode())]
+        planes = [np.frombuffer(c, np.uint8).reshape(-1, 8).T.tobytes() for c in row["columns"]]
+        row["columns"] = [*(len(c).to_bytes(8, "little") + pa.compress(c, "zstd", asbytes=True) for c in planes),
+                          b"" if i else note.encode()]
     return pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("columns", pa.list_(pa.binary()))]))
 
 
 def _unpacked(columns: list[bytes]) -> list[bytes]:
-    return [pa.decompress(c[8:], int.from_bytes(c[:8], "little"), "zstd", asbytes=True) for c in columns]
+    *columns, note = columns
+    planes = [pa.decompress(c[8:], int.from_bytes(c[:8], "little"), "zstd", asbytes=True) for c in columns]
+    return [*(np.frombuffer(c, np.uint8).reshape(8, -1).T.tobytes() for c in planes), note]
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -129,25 +134,28 @@ class Runs:
     """Counts of all runs of one length."""
 
     table: PackedTable
-    contexts: PackedTable | None  # of pairs these are in the table of words
+    contexts: PackedTable | None  # single words as contexts are in the table of words
     discounts: np.ndarray
 
 
 @dataclass
 class NgramModel:
     runs: list[Runs]     # of 2, 3, ... words
-    words: PackedTable
-    tokens: int          # of the training texts, end marks included
-    vocabulary: int      # distinct ones
+    numbers: PackedTable  # counts and numbers by word
+    words: PackedTable    # what follows each word, and how many it follows
+    tokens: int           # of the training texts, end marks included
+    vocabulary: int       # distinct ones
     distinct_pairs: int
     word_discounts: np.ndarray
     left_over: float     # share of the lowest order's mass that unseen words get
 
     def probabilities(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's probability, its count in the training texts, and the place of each text's first token."""
-        words, first = _tokens(block, len(self.runs) + 1)
-        *stats, follows, count = self.words.find(words[-1])
-        begin = [x[0] for x in self.words.find(np.array([START]))]
+        tokens, first = _tokens(block)
+        count, numbers = _look_up(self.numbers, tokens)
+        words = _with_context(numbers, first, len(self.runs) + 1)
+        *stats, follows = self.words.find(_key([numbers]))
+        begin = [x[0] for x in self.words.find(_key([np.array([START])]))]
         before = [np.concatenate([[s], x[:-1]]) for s, x in zip(begin, stats)]
         for s, x in zip(begin, before):
             x[first] = s
@@ -178,60 +186,73 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
     spark = texts.sparkSession
     folder, n = mounted_folder(spark, "language_model"), buckets(spark)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         held, size = [], 0
-
-        def send():
-            _, words, (counts,) = _runs([np.concatenate(x) for x in zip(*held)], [np.ones(size, np.int64)])
-            return _sent(words, [counts, counts], n)
         for batch in batches:
             for block in blocks(batch["text"], FOLDED):
-                held.append(_tokens(block, order)[0])
+                held.append(_tokens(block))
                 size += len(held[-1][0])
                 if size >= ENTRIES_PER_TASK:
-                    yield send()
+                    yield held
                     held, size = [], 0
         if size:
-            yield send()
+            yield held
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            words, counts = np.unique(np.concatenate([tokens for tokens, _ in part]), return_counts=True)
+            yield _packed(words % np.uint64(n), [words, counts])
+
+    def number_words(bucket: int, columns: list) -> pa.RecordBatch:
+        (keys,), (counts,) = grouped(columns[:1], columns[1:2], [np.add])
+        numbers = np.empty(len(keys), np.uint64)
+        numbers[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * n + bucket + int(FIRST)
+        return pa.RecordBatch.from_pylist([{"bucket": bucket, "path": write_packed(folder, keys, [counts], numbers),
+                                            "words": len(keys), "tokens": int(counts.sum())}])
+
+    texts = texts.select(F.col("text").cast("string"))
+    numbered = gathered(texts.mapInArrow(count_words, SCATTERED), [np.uint64, np.int64, np.uint8], number_words,
+                        "bucket long, path string, words long, tokens long", _unpacked).collect()
+    numbers = PackedTable({r.bucket: r.path for r in numbered}, n, 2)
+    release_shuffles(spark)
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            runs = [_with_context(_look_up(numbers, tokens)[1], first, order) for tokens, first in part]
+            yield _sent([np.concatenate(w) for w in zip(*runs)], n)
 
     def write_runs(k: int):
         """Keeps the runs of ``k`` words and sends on what they say about shorter ones."""
         def write(bucket: int, columns: list) -> pa.RecordBatch:
-            keys, words, (counts, occurs) = _runs(columns[:k], [c.astype(np.int64) for c in columns[k:k + 2]])
+            keys, words, counts = _by_key(columns[:k], columns[k])
             note = {"order": k, "bucket": bucket, "path": write_packed(folder, keys, [counts]),
                     "counts": _counts_of_counts(counts).tolist()}
             contexts, stats = _by_context(_key(words[:-1]), counts)
-            ones = np.ones(len(keys), np.int64)
             if k > 2:
                 note["contexts"] = write_packed(folder, contexts, stats)
-                _, shorter, values = _runs(words[1:], [ones, occurs])
-                return _sent(shorter, values, n, columns[-1].tobytes().decode() + json.dumps(note) + "\n")
-            (tokens,), values = grouped([words[1]], [ones, occurs], [np.add] * 2)
-            both = np.concatenate([contexts, tokens])
-            values = [*(np.concatenate([v, np.zeros(len(tokens), np.int64)]) for v in stats),
-                      *(np.concatenate([np.zeros(len(contexts), np.int64), v]) for v in values)]
-            return _noted(scattered(both % np.uint64(n), [both, *values]).to_pylist(),
-                          columns[-1].tobytes().decode() + json.dumps(note) + "\n")
+            notes = columns[-1].tobytes().decode() + json.dumps(note) + "\n"
+            if k > 2:
+                return _sent(words[1:], n, notes)
+            (tokens,), (follows,) = grouped([_key(words[1:])], [np.ones(len(keys), np.int64)], [np.add])
+            both, none = np.concatenate([contexts, tokens]), np.zeros(len(tokens), np.int64)
+            return _packed(both % np.uint64(n), [both, *(np.concatenate([v, none]) for v in stats),
+                                                 np.concatenate([np.zeros(len(contexts), np.int64), follows])], notes)
         return write
 
     def write_words(bucket: int, columns: list) -> pa.RecordBatch:
-        (keys,), values = grouped(columns[:1], columns[1:7], [np.add] * 6)
-        path = write_packed(folder, keys, values)
+        (keys,), values = grouped(columns[:1], columns[1:6], [np.add] * 5)
         return pa.RecordBatch.from_pylist([{
-            "bucket": bucket, "path": path, "words": int((values[5] > 0).sum()), "tokens": int(values[5].sum()),
-            "follows": int(values[4].sum()), "counts": _counts_of_counts(values[4]).tolist(),
-            "runs": columns[7].tobytes().decode().splitlines()}], files)
+            "bucket": bucket, "path": write_packed(folder, keys, values), "follows": int(values[4].sum()),
+            "counts": _counts_of_counts(values[4]).tolist(), "runs": columns[6].tobytes().decode().splitlines()}], files)
 
-    files = pa.schema([*((c, pa.int64() if c != "path" else pa.string())
-                         for c in ("bucket", "path", "words", "tokens", "follows")),
+    files = pa.schema([("bucket", pa.int64()), ("path", pa.string()), ("follows", pa.int64()),
                        ("counts", pa.list_(pa.int64())), ("runs", pa.list_(pa.string()))])
-    counted = texts.select(F.col("text").cast("string")).mapInArrow(count, SCATTERED)
+    counted = texts.mapInArrow(count_runs, SCATTERED)
     for k in range(order, 1, -1):
-        counted = gathered(counted, [*[np.uint64] * k, np.uint32, np.uint32, np.uint8], write_runs(k), SCATTERED,
-                           _received(k))
-    words = gathered(counted, [np.uint64, *[np.int64] * 6, np.uint8], write_words,
-                     "bucket long, path string, words long, tokens long, follows long, counts array<long>, "
-                     "runs array<string>", _unpacked).collect()
+        counted = gathered(counted, [*[np.uint64] * k, np.int64, np.uint8], write_runs(k), SCATTERED, _unpacked)
+    words = gathered(counted, [np.uint64, *[np.int64] * 5, np.uint8], write_words,
+                     "bucket long, path string, follows long, counts array<long>, runs array<string>",
+                     _unpacked).collect()
     notes = [json.loads(x) for r in words for x in r.runs]
     total = lambda rows: np.sum([*rows, [0] * 4], axis=0)
     runs = []
@@ -241,12 +262,12 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
         runs.append(Runs(PackedTable({x["bucket"]: x["path"] for x in mine}, n, 1), contexts,
                          discounts(total(x["counts"] for x in mine))))
     follows, by_follows = sum(r.follows for r in words), total(r.counts for r in words)
-    vocabulary = sum(r.words for r in words)
+    vocabulary = sum(r.words for r in numbered)
     d = discounts(by_follows)
     several = vocabulary - by_follows[0] - by_follows[1]
     left_over = (d[1] * by_follows[0] + d[2] * by_follows[1] + d[3] * several) / follows if follows else 1.0
-    return NgramModel(runs, PackedTable({r.bucket: r.path for r in words}, n, 6),
-                      sum(r.tokens for r in words), vocabulary, follows, d, float(left_over))
+    return NgramModel(runs, numbers, PackedTable({r.bucket: r.path for r in words}, n, 5),
+                      sum(r.tokens for r in numbered), vocabulary, follows, d, float(left_over))
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:

@@ -5,7 +5,8 @@ but say where an entry lies: ``starts`` has the first entry for each value of
 them.  Of the rest, 32 bits are kept, so a key that isn't in the table is taken
 for one that is with a chance of about 2**-28.  Few combinations of values are
 frequent, so an entry has one byte for its combination, and the few entries with
-a rarer one are listed apart.
+a rarer one are listed apart.  Numbers that differ from entry to entry can be
+kept beside them as they are.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ import numpy as np
 from loadaudit.llm.words import mix
 
 RARE = 255
-_PARTS = ["starts", "rest", "codes", "rare_at", "rare_codes", "values"]
+_PARTS = ["starts", "rest", "codes", "rare_at", "rare_codes", "values", "numbers"]
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(64 - bits)).astype(np.int64), (keys >> np.uint64(32 - bits)).astype(np.uint32)
 
 
-def write_packed(folder: str, keys: np.ndarray, values: list[np.ndarray]) -> str:
+def write_packed(folder: str, keys: np.ndarray, values: list[np.ndarray], numbers: np.ndarray | None = None) -> str:
     """Write entries with ``keys`` in order; returns their files' common path."""
     bits = min(31, max(1, len(keys).bit_length() - 4))
     slots, rest = _split(keys, bits)
@@ -40,7 +45,7 @@ def write_packed(folder: str, keys: np.ndarray, values: list[np.ndarray]) -> str
     rows = np.stack([v[first[by_count]] for v in values], axis=1)
     parts = [np.searchsorted(slots, np.arange((1 << bits) + 1)).astype(np.uint32), rest,
              np.minimum(code, RARE).astype(np.uint8), rare.astype(np.uint32), code[rare].astype(np.uint32),
-             rows.astype(np.min_scalar_type(int(rows.max(initial=0))))]
+             _narrow(rows), _narrow(numbers if numbers is not None else np.empty(0, np.int64))]
     path = f"{folder}/{uuid.uuid4().hex}"
     for name, part in zip(_PARTS, parts):
         np.save(f"{path}-{name}.npy", part)
@@ -48,7 +53,10 @@ def write_packed(folder: str, keys: np.ndarray, values: list[np.ndarray]) -> str
 
 
 class PackedTable:
-    """The files of all buckets, opened when first used in a process."""
+    """The files of all buckets, opened when first used in a process.
+
+    ``n_values`` counts an entry's number too, if it has one; it is the last.
+    """
 
     def __init__(self, paths: dict[int, str], n_buckets: int, n_values: int):
         self.paths, self.n_buckets, self.n_values, self.open = paths, n_buckets, n_values, {}
@@ -63,7 +71,7 @@ class PackedTable:
             return out
         if bucket not in self.open:
             self.open[bucket] = [np.load(f"{self.paths[bucket]}-{name}.npy", mmap_mode="r") for name in _PARTS]
-        starts, rest, codes, rare_at, rare_codes, values = self.open[bucket]
+        starts, rest, codes, rare_at, rare_codes, values, numbers = self.open[bucket]
         slot, wanted = _split(keys, (len(starts) - 1).bit_length() - 1)
         low, end = starts[slot].astype(np.int64), starts[slot + 1].astype(np.int64)
         high = end.copy()
@@ -77,7 +85,9 @@ class PackedTable:
         code = codes[at].astype(np.int64)
         rare = np.flatnonzero(code == RARE)
         code[rare] = rare_codes[np.searchsorted(rare_at, at[rare])]
-        out[hit] = values[code]
+        out[hit, :values.shape[1]] = values[code]
+        if len(numbers):
+            out[hit, -1] = numbers[at]
         return out
 
     def find(self, keys: np.ndarray, bucket: np.ndarray | None = None) -> list[np.ndarray]:
