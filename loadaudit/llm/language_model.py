@@ -25,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadaudit.llm.hashtables import (ENTRIES_PER_TASK, SCATTERED, buckets, gathered, grouped, mounted_folder,
-                                      scattered)
+from loadaudit.llm.hashtables import SCATTERED, buckets, gathered, grouped, mounted_folder, scattered
 from loadaudit.llm.packed import PackedTable, write_packed
 from loadaudit.llm.tables import release_shuffles
 from loadaudit.llm.words import FOLDED, Block, blocks, mix
@@ -35,6 +34,8 @@ ORDER = 3
 #: The end mark as a word; the numbers of words not in the training texts, of the start mark and of the first word.
 END = mix(np.array([2], np.uint64))[0]
 UNKNOWN, START, FIRST = np.arange(3, dtype=np.uint64)
+#: Tokens that a task counts together before it sends them on.
+TOKENS_PER_PART = 1 << 20
 #: A frequent word's pairs are spread over this many buckets.
 SPREAD = 8
 
@@ -57,13 +58,6 @@ def _with_context(numbers: np.ndarray, first: np.ndarray, order: int) -> list[np
     return words
 
 
-def _look_up(vocabulary: PackedTable, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's count in the training texts and its number."""
-    different, at = np.unique(tokens, return_inverse=True)
-    count, number = vocabulary.find(different)
-    return count[at], number.astype(np.uint64)[at]
-
-
 def _key(words: list[np.ndarray]) -> np.ndarray:
     """A hash of each run of words."""
     key = mix(words[0])
@@ -95,8 +89,13 @@ def _by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, l
 
 def _sent(words: list[np.ndarray], n: int, note: str = "") -> pa.RecordBatch:
     """Runs and how often each occurs, by bucket.  Those with the same first words lie together."""
-    words, counts = grouped(words, [np.ones(len(words[0]), np.int64)], [np.add])
-    return _packed(_bucket(words, n), [*words, *counts], note)
+    _, words, counts = _by_key(words, np.ones(len(words[0]), np.int64))
+    place = words[0]
+    for w in words[1:]:  # if this wraps around, the order is only less helpful
+        place = (place << np.uint64(64 // len(words))) + w
+    order = np.argsort(place)
+    words = [w[order] for w in words]
+    return _packed(_bucket(words, n), [*words, counts[order]], note)
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray], note: str = "") -> pa.RecordBatch:
@@ -152,9 +151,11 @@ class NgramModel:
     def probabilities(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's probability, its count in the training texts, and the place of each text's first token."""
         tokens, first = _tokens(block)
-        count, numbers = _look_up(self.numbers, tokens)
-        words = _with_context(numbers, first, len(self.runs) + 1)
-        *stats, follows = self.words.find(_key([numbers]))
+        different, at = np.unique(tokens, return_inverse=True)
+        count, numbers = self.numbers.find(different)
+        numbers = numbers.astype(np.uint64)
+        count, *stats, follows = (x[at] for x in (count, *self.words.find(_key([numbers]))))
+        words = _with_context(numbers[at], first, len(self.runs) + 1)
         begin = [x[0] for x in self.words.find(_key([np.array([START])]))]
         before = [np.concatenate([[s], x[:-1]]) for s, x in zip(begin, stats)]
         for s, x in zip(begin, before):
@@ -192,7 +193,7 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
             for block in blocks(batch["text"], FOLDED):
                 held.append(_tokens(block))
                 size += len(held[-1][0])
-                if size >= ENTRIES_PER_TASK:
+                if size >= TOKENS_PER_PART:
                     yield held
                     held, size = [], 0
         if size:
@@ -218,8 +219,10 @@ def fit_ngram_model(texts: DataFrame, order: int = ORDER) -> NgramModel:
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
-            runs = [_with_context(_look_up(numbers, tokens)[1], first, order) for tokens, first in part]
-            yield _sent([np.concatenate(w) for w in zip(*runs)], n)
+            different, at = np.unique(np.concatenate([tokens for tokens, _ in part]), return_inverse=True)
+            found = numbers.find(different)[1].astype(np.uint64)[at]
+            begins = np.cumsum([0, *(len(tokens) for tokens, _ in part[:-1])])
+            yield _sent(_with_context(found, np.concatenate([b + f for b, (_, f) in zip(begins, part)]), order), n)
 
     def write_runs(k: int):
         """Keeps the runs of ``k`` words and sends on what they say about shorter ones."""

@@ -43,7 +43,8 @@ def write_packed(folder: str, keys: np.ndarray, values: list[np.ndarray], number
     code = rank[code]
     rare = np.flatnonzero(code >= RARE)
     rows = np.stack([v[first[by_count]] for v in values], axis=1)
-    parts = [np.searchsorted(slots, np.arange((1 << bits) + 1)).astype(np.uint32), rest,
+    parts = [np.searchsorted(slots, np.arange((1 << bits) + 1)).astype(np.uint32),
+             np.append(rest, np.uint32(0)),  # so that the place behind the last entry can be read
              np.minimum(code, RARE).astype(np.uint8), rare.astype(np.uint32), code[rare].astype(np.uint32),
              _narrow(rows), _narrow(numbers if numbers is not None else np.empty(0, np.int64))]
     path = f"{folder}/{uuid.uuid4().hex}"
@@ -70,15 +71,16 @@ class PackedTable:
         if bucket not in self.paths:
             return out
         if bucket not in self.open:
-            self.open[bucket] = [np.load(f"{self.paths[bucket]}-{name}.npy", mmap_mode="r") for name in _PARTS]
+            self.open[bucket] = [np.load(f"{self.paths[bucket]}-{name}.npy", mmap_mode="r").view(np.ndarray)
+                                 for name in _PARTS]
         starts, rest, codes, rare_at, rare_codes, values, numbers = self.open[bucket]
         slot, wanted = _split(keys, (len(starts) - 1).bit_length() - 1)
         low, end = starts[slot].astype(np.int64), starts[slot + 1].astype(np.int64)
-        high = end.copy()
+        high = end
         while (low < high).any():  # one halving for all keys at once
-            middle = (low + high) // 2
-            right = (low < high) & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
-            low, high = np.where(right, middle + 1, low), np.where(right, high, np.minimum(middle, high))
+            middle = (low + high) >> 1
+            right = (rest[middle] < wanted) & (low < high)
+            low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
         hit = np.flatnonzero(low < end)
         hit = hit[rest[low[hit]] == wanted[hit]]
         at = low[hit]
@@ -93,10 +95,12 @@ class PackedTable:
     def find(self, keys: np.ndarray, bucket: np.ndarray | None = None) -> list[np.ndarray]:
         """Each key's values; ``bucket`` says where keys lie, by default at their remainders."""
         bucket = keys % np.uint64(self.n_buckets) if bucket is None else bucket
-        order = np.lexsort((keys, bucket))  # neighbours in the files are looked up together
+        bucket = bucket.astype(np.min_scalar_type(self.n_buckets))  # short numbers are sorted faster
+        order = np.argsort(keys)  # neighbours in the files are looked up together
+        order = order[np.argsort(bucket[order], kind="stable")]
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
         out = np.zeros((len(keys), self.n_values), np.int64)
         for part in np.split(order, cuts):
             if len(part):
                 out[part] = self._look_up(int(bucket[part[0]]), keys[part])
-        return list(out.T)
+        return list(np.ascontiguousarray(out.T))
