@@ -223,8 +223,8 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
     A run is active over [run_start, run_end]; a missing or earlier end makes
     it active at its start only.  Starts and ends are first counted per
     instant, so a batch of runs started at once is one row.  Per-hour counts
-    give the runs active at each hour's start (a cumulative sum over the hour
-    dimension, which the calendar bounds), and a running sum over each hour's
+    give the runs active at each hour's start (a running sum over days, spread over
+    tasks, and one over each day's hours), and a running sum over each hour's
     instants gives the peak inside it.
     """
     ends = F.when(
@@ -238,16 +238,19 @@ def concurrency_peak(summary: DataFrame) -> DataFrame:
                             .withColumn("hour", hour_start(F.col("t"))))
 
     per_hour = instants.groupBy("hour").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    hours = instants.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    w_all = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("starts") - F.col("ends")
+    per_day = per_hour.groupBy(F.col("hour").cast("date").alias("day")).agg(F.sum(change).alias("change"))
+    days = instants.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).select(
+        "lo", "hi", F.explode(F.sequence(F.col("lo").cast("date"), F.col("hi").cast("date"))).alias("day"))
+    closing = group_running_sum(days.join(per_day, "day", "left").fillna(0, ["change"]), [], [F.col("day").asc()],
+                                F.col("change"), "at_close")
+    midnight = F.col("day").cast("timestamp_ntz")
+    hours = closing.withColumn("hour", F.explode(F.sequence(
+        midnight, midnight + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR")))).filter("hour BETWEEN lo AND hi")
     cal = hours.join(per_hour, "hour", "left").fillna(0, ["starts", "ends"])
-    cal = cal.withColumn("starts_before", F.coalesce(F.sum("starts").over(w_all), F.lit(0))).withColumn(
-        "ends_before", F.coalesce(F.sum("ends").over(w_all), F.lit(0))
-    )
     # Active at the hour's first instant: started before it, not ended before it.
-    cal = cal.withColumn("at_open", F.col("starts_before") - F.col("ends_before"))
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    cal = cal.withColumn("at_open", F.col("at_close") - F.col("change") + F.coalesce(F.sum(change).over(earlier), F.lit(0)))
 
     # Starts at an instant count before its ends.
     swept = group_running_sum(instants, ["hour"], [F.col("t").asc()], F.col("starts") - F.col("ends"), "running")
