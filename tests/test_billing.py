@@ -1,6 +1,7 @@
 import datetime as dt
 
 from conftest import bag, duck, duck_frames
+from pyspark.sql import functions as F
 
 from loadaudit.operators import billing as B
 from loadaudit.plans import billing as plans
@@ -120,3 +121,27 @@ def test_refresh_equals_a_full_rollup(spark, sf001, scratch):
     assert all(tuple(r)[9:] == old[tuple(r)[:3]][5:] for r in changes if r.change == "changed")
     none = plans.refresh_status(spark, before, new.limit(0), lines, headers, credit, f"{scratch}/same")
     assert none.isEmpty() and bag(spark.read.parquet(f"{scratch}/same").collect()) == bag(before.collect())
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def _small_files(spark, folder):
+    """The inputs read from files that are small enough to be sent whole to every task."""
+    for name, df in zip("lhc", _inputs(spark)):
+        df.write.parquet(f"{folder}/{name}")
+    return [spark.read.parquet(f"{folder}/{name}") for name in "lhc"]
+
+
+def test_comparing_systems_keeps_tables_out_of_the_driver(spark, scratch, capsys):
+    lines, headers, credit = _small_files(spark, scratch)
+    new = lines.filter("product_code <> '301'").withColumn("hold_code", F.when(F.col("product_code") != "801", F.col("hold_code")))
+    compared = B.compare_status(*(B.billing_status(x, headers, credit) for x in (lines, new.filter("installment_no < 2"))))
+    plan = _plan(compared, capsys)
+    assert "Broadcast" not in plan and plan.count("FullOuter") == 1 and "LeftOuter" not in plan
+    got = {r.product_code: tuple(r)[3:] for r in compared.collect()}
+    assert got == {"201": ("changed", ["hold_code", "last_installment"], 2, 1, 1, 1, "A", "B"),
+                   "301": ("old_only", [], 1, None, 0, None, "Z", None)}
