@@ -145,3 +145,10 @@ def test_comparing_systems_keeps_tables_out_of_the_driver(spark, scratch, capsys
     got = {r.product_code: tuple(r)[3:] for r in compared.collect()}
     assert got == {"201": ("changed", ["hold_code", "last_installment"], 2, 1, 1, 1, "A", "B"),
                    "301": ("old_only", [], 1, None, 0, None, "Z", None)}
+
+
+def test_refreshing_keeps_tables_out_of_the_driver(spark, scratch, capsys):
+    lines, headers, credit = _small_files(spark, scratch)
+    before = B.billing_status(lines.filter("pay_date < '2026-03-01'"), headers, credit)
+    refreshed = B.refreshed_groups(lines.filter("pay_date >= '2026-03-01'"), lines, headers, credit)
+    assert "Broadcast" not in _plan(B.status_changes(before, refreshed), capsys)
