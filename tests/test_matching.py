@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loadaudit.operators import joblog as L
 from loadaudit.operators.billing import compare_status
 from loadaudit.operators.compare import changed_ranges
@@ -63,6 +65,15 @@ def test_changed_ranges(spark):
     assert changed_ranges(a, a.orderBy("b"), "k", 10).count() == 0
 
 
+def test_rows_stay_in_place_for_a_few_changed_ranges(spark, capsys):
+    old = spark.range(2_000_000).withColumn("a", F.col("id") % 7)
+    found = changed_ranges(old, old.filter("id % 400000 <> 5"), "id", 1000)
+    capsys.readouterr()
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(k * 400_000, 1000, 999, 1) for k in range(5)]
+
+
 def test_error_templates(spark):
     rnd, rows = random.Random(3), []
     for i in range(600):
