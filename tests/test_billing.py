@@ -152,3 +152,9 @@ def test_refreshing_keeps_tables_out_of_the_driver(spark, scratch, capsys):
     before = B.billing_status(lines.filter("pay_date < '2026-03-01'"), headers, credit)
     refreshed = B.refreshed_groups(lines.filter("pay_date >= '2026-03-01'"), lines, headers, credit)
     assert "Broadcast" not in _plan(B.status_changes(before, refreshed), capsys)
+
+
+def test_rollup_deals_out_each_table_once(spark, capsys):
+    plan = _plan(B.billing_status(*_inputs(spark)), capsys)
+    # Lines and headers by bill, then their groups and the credit keys by group.
+    assert plan.count("Exchange hashpartitioning") == 4 and "Generate" not in plan
