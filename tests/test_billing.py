@@ -158,3 +158,8 @@ def test_rollup_deals_out_each_table_once(spark, capsys):
     plan = _plan(B.billing_status(*_inputs(spark)), capsys)
     # Lines and headers by bill, then their groups and the credit keys by group.
     assert plan.count("Exchange hashpartitioning") == 4 and "Generate" not in plan
+
+
+def test_product_summary_deals_out_groups_not_lines(spark, scratch, capsys):
+    plan = _plan(B.product_summary(B.billing_status(*_small_files(spark, scratch))), capsys)
+    assert "Broadcast" not in plan and "LeftSemi" not in plan and "Generate" not in plan
