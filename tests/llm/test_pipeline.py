@@ -55,6 +55,21 @@ def test_mix_of_null_and_repeated_ids(spark):
     assert shards > 32
 
 
+def test_mix_stores_no_second_copy_of_the_documents(spark, monkeypatch):
+    rnd, kept = random.Random(7), []
+    rows = [(i, "ab"[i % 2], made_up_text(rnd, 40)) for i in range(100)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+
+    def stored(df, name, to=corpus_pipeline.stored):
+        kept.append(df.schema.simpleString())
+        return to(df, name)
+    monkeypatch.setattr(corpus_pipeline, "stored", stored)
+    taken = Counter(map(tuple, corpus_pipeline.mix(spark, docs, "").collect()))
+    assert kept and not any("text" in columns for columns in kept)
+    assert set(taken) <= set(rows) and max(taken.values()) <= 6
+    assert abs(sum(taken.values()) - len(rows)) <= 2
+
+
 def test_columns_of_any_name_pass_all_stages(spark):
     folder, rnd = f"{os.environ['TEST_DATA_DIR']}/sf0.001", random.Random(6)
     mine = ["row", "doc", "copies", "copy", "_words", "slot", "owner", "size", "component_id"]
