@@ -163,3 +163,10 @@ def test_rollup_deals_out_each_table_once(spark, capsys):
 def test_product_summary_deals_out_groups_not_lines(spark, scratch, capsys):
     plan = _plan(B.product_summary(B.billing_status(*_small_files(spark, scratch))), capsys)
     assert "Broadcast" not in plan and "LeftSemi" not in plan and "Generate" not in plan
+
+
+def test_lines_are_not_sorted_to_find_their_headers(spark, scratch, capsys):
+    plan = _plan(B.product_summary(B.billing_status(*_small_files(spark, scratch))), capsys).splitlines()
+    assert sum("ShuffledHashJoin [bill_no" in line for line in plan) == 1
+    # The one sort of lines is for their grouping; groups and credit keys are sorted to meet.
+    assert sum("- Sort [" in line for line in plan) == 3
